@@ -61,6 +61,15 @@ def built(spark: SparkSession, folder: str, purpose: str) -> Layout:
     return layout
 
 
+def modelled(spark: SparkSession, folder: str, purpose: str) -> Layout:
+    """Store raw, clean headers and team sheets, and every dimension; no facts."""
+    layout, raw = stored_raw(spark, first_load_files(spark, folder), purpose)
+    write(clean.clean_matches(raw), layout.path("match_detail_clean"))
+    write(clean.clean_players(raw), layout.path("player_clean"))
+    build.build_dimensions(spark, layout)
+    return layout
+
+
 def _select(df: DataFrame, columns) -> DataFrame:
     return df.select(*columns)
 
@@ -423,7 +432,7 @@ def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_fact_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected match fact over the latest document of each match, with the batch dimensions."""
-    layout = built(spark, folder, "match-fact-corrected")
+    layout = modelled(spark, folder, "match-fact-corrected")
     latest = latest_raw(read(spark, layout, "raw"))
     return facts.match_fact_corrected(
         clean.clean_matches(latest),
@@ -434,7 +443,7 @@ def match_fact_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_fact_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    layout = built(spark, folder, "delivery-fact-corrected")
+    layout = modelled(spark, folder, "delivery-fact-corrected")
     rows = clean.clean_deliveries_corrected(read(spark, layout, "raw"), with_teams=True)
     dims = build.stored_dimensions(spark, layout)
     return facts.delivery_fact_corrected(rows, dims["team_dim"], dims["player_dim"])
