@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +51,12 @@ def load_window(landed_ts: F.Column) -> F.Column:
 
 
 def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
-    """Replace one partition of a table with ``df`` (dynamic partition overwrite)."""
-    (
-        df.withColumn(column, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    """Replace one partition of a table with ``df``.
+
+    Written straight into the ``column=value`` folder: readers of the table discover the
+    column from the folder name, and no write-side sort by partition column is needed.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -78,12 +77,17 @@ def load_files(spark: SparkSession, files: DataFrame, layout: Layout, batch: int
     if _table_exists(spark, ledger_path):
         seen = spark.read.parquet(ledger_path).where(F.col("ingest_batch") != batch).select("path", "hashkey")
         distinct = distinct.join(seen, ["path", "hashkey"], "left_anti")
-    units = documents.parse_units(distinct, dedupe=False)
-    window = F.lit(BULK_WINDOW).cast("bigint") if bulk else load_window(F.col("stg_landed_ts"))
-    raw = documents.raw_rows(units).withColumn("load_window", window)
-    write_partition(raw, layout.path("raw"), "ingest_batch", batch)
-    write_partition(documents.reject_rows(units), layout.path("rejects"), "ingest_batch", batch)
-    write_partition(distinct.select("path", "hashkey", "landed_ts"), ledger_path, "ingest_batch", batch)
+    # Parsed once, written three times: raw rows, rejects, and the ledger of loaded files.
+    units = documents.parse_units(distinct, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        window = F.lit(BULK_WINDOW).cast("bigint") if bulk else load_window(F.col("stg_landed_ts"))
+        raw = documents.raw_rows(units).withColumn("load_window", window)
+        write_partition(raw, layout.path("raw"), "ingest_batch", batch)
+        write_partition(documents.reject_rows(units), layout.path("rejects"), "ingest_batch", batch)
+        loaded = units.select("path", "hashkey", "landed_ts").distinct()
+        write_partition(loaded, ledger_path, "ingest_batch", batch)
+    finally:
+        units.unpersist()
 
 
 def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing: bool = True) -> None:
@@ -125,14 +129,19 @@ def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing:
 
 
 def run_clean_feeds(spark: SparkSession, layout: Layout) -> None:
-    """Append clean rows for raw rows not yet consumed, one feed per clean table."""
+    """Append clean rows for raw rows not yet consumed, one feed per clean table.
+
+    The three feeds are independent streaming queries with their own checkpoints; they
+    run side by side and the call returns when all have caught up.
+    """
+    queries = []
     for table, transform in CLEAN_FEEDS.items():
         target = layout.path(table)
 
         def write_batch(df: DataFrame, batch: int, transform=transform, target=target) -> None:
             write_partition(transform(df), target, "feed_batch", int(batch))
 
-        query = (
+        queries.append(
             spark.readStream.schema(RAW_SCHEMA)
             .option("maxFileAge", MAX_FILE_AGE)
             .parquet(layout.path("raw"))
@@ -141,4 +150,5 @@ def run_clean_feeds(spark: SparkSession, layout: Layout) -> None:
             .trigger(availableNow=True)
             .start()
         )
+    for query in queries:
         query.awaitTermination()
