@@ -232,7 +232,13 @@ def latest_revision_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_raw(raw_of(first_load_files(spark, folder)))
+    """Latest document of each match, from a stored raw table.
+
+    The raw table is read twice (winners, then the documents themselves); stored, the
+    first read touches only the small meta and info columns instead of parsing JSON again.
+    """
+    _, raw = stored_raw(spark, first_load_files(spark, folder), "latest")
+    return latest_raw(raw)
 
 
 def batter_scores(spark: SparkSession, folder: str, match_id: int | None = None) -> DataFrame:
