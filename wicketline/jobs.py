@@ -64,8 +64,10 @@ def built(spark: SparkSession, folder: str, purpose: str) -> Layout:
 def modelled(spark: SparkSession, folder: str, purpose: str) -> Layout:
     """Store raw, clean headers and team sheets, and every dimension; no facts."""
     layout, raw = stored_raw(spark, first_load_files(spark, folder), purpose)
-    write(clean.clean_matches(raw), layout.path("match_detail_clean"))
-    write(clean.clean_players(raw), layout.path("player_clean"))
+    build.run_side_by_side(
+        lambda: write(clean.clean_matches(raw), layout.path("match_detail_clean")),
+        lambda: write(clean.clean_players(raw), layout.path("player_clean")),
+    )
     build.build_dimensions(spark, layout)
     return layout
 

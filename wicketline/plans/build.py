@@ -8,6 +8,8 @@ stored table, not from the JSON. Tables are replaced, so a rerun gives the same
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,6 +61,13 @@ def read(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
     return spark.read.parquet(layout.path(table))
 
 
+def run_side_by_side(*steps: Callable[[], None]) -> None:
+    """Run independent steps as concurrent Spark jobs; wait for all, re-raise any failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def load_raw(spark: SparkSession, files: DataFrame, layout: Layout) -> None:
     """Parse every distinct landed file once; store accepted documents and rejects."""
     units = documents.parse_units(files).persist(StorageLevel.MEMORY_AND_DISK)
@@ -70,26 +79,45 @@ def load_raw(spark: SparkSession, files: DataFrame, layout: Layout) -> None:
 
 
 def build_clean(spark: SparkSession, layout: Layout) -> None:
+    """Clean headers, team sheets and crossed deliveries from the stored raw table."""
     raw = read(spark, layout, "raw")
-    write(clean.clean_matches(raw), layout.path("match_detail_clean"))
-    write(clean.clean_players(raw), layout.path("player_clean"))
-    write(clean.clean_deliveries(raw), layout.path("delivery_clean"))
+    run_side_by_side(
+        lambda: write(clean.clean_matches(raw), layout.path("match_detail_clean")),
+        lambda: write(clean.clean_players(raw), layout.path("player_clean")),
+        lambda: write(clean.clean_deliveries(raw), layout.path("delivery_clean")),
+    )
 
 
 def build_dimensions(spark: SparkSession, layout: Layout, calendar: DataFrame | None = None) -> None:
-    """Dimensions from the stored clean layer; teams are stored before players read them."""
+    """Dimensions from the stored clean layer; teams are stored before players read them.
+
+    The dimensions do not depend on each other apart from players on teams, so they are
+    built as concurrent jobs.
+    """
     matches = read(spark, layout, "match_detail_clean")
-    if calendar is None:
-        write(dimensions.date_dim_full_range(matches), layout.path("date_dim"))
-    else:
-        write(dimensions.date_dim_from_calendar(calendar), layout.path("date_dim"))
-    write(dimensions.team_dim(matches), layout.path("team_dim"))
-    players = read(spark, layout, "player_clean")
-    write(dimensions.player_dim(players, read(spark, layout, "team_dim")), layout.path("player_dim"))
-    write(dimensions.venue_dim(matches), layout.path("venue_dim"))
-    write(dimensions.match_type_dim(matches), layout.path("match_type_dim"))
-    officials = clean.match_officials(read(spark, layout, "raw"))
-    write(dimensions.referee_dim(officials), layout.path("referee_dim"))
+
+    def dates() -> None:
+        if calendar is None:
+            write(dimensions.date_dim_full_range(matches), layout.path("date_dim"))
+        else:
+            write(dimensions.date_dim_from_calendar(calendar), layout.path("date_dim"))
+
+    def teams_then_players() -> None:
+        write(dimensions.team_dim(matches), layout.path("team_dim"))
+        players = read(spark, layout, "player_clean")
+        write(dimensions.player_dim(players, read(spark, layout, "team_dim")), layout.path("player_dim"))
+
+    def officials() -> None:
+        roles = clean.match_officials(read(spark, layout, "raw"))
+        write(dimensions.referee_dim(roles), layout.path("referee_dim"))
+
+    run_side_by_side(
+        dates,
+        teams_then_players,
+        lambda: write(dimensions.venue_dim(matches), layout.path("venue_dim")),
+        lambda: write(dimensions.match_type_dim(matches), layout.path("match_type_dim")),
+        officials,
+    )
 
 
 def stored_dimensions(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..operators.keys import next_id, number_rows
 from ..plans import clean, dimensions, facts
-from ..plans.build import Layout
+from ..plans.build import Layout, run_side_by_side
 from ..functions.dates import date_attributes
 from .ingest import (
     BULK_BATCH,
@@ -280,13 +280,18 @@ def refresh_delivery_fact(spark: SparkSession, layout: Layout, token: int) -> No
 
 
 def refresh_models(spark: SparkSession, layout: Layout, token: int) -> None:
-    """Dimensions (teams before players), then the match fact, then the delivery fact."""
-    refresh_team_dim(spark, layout, token)
-    refresh_player_dim(spark, layout, token)
-    refresh_venue_dim(spark, layout, token)
-    refresh_match_type_dim(spark, layout, token)
-    refresh_date_dim(spark, layout, token)
-    refresh_referee_dim(spark, layout, token)
+    """Dimensions (side by side, teams before players), then the match fact, then the delivery fact."""
+    def teams_then_players() -> None:
+        refresh_team_dim(spark, layout, token)
+        refresh_player_dim(spark, layout, token)
+
+    run_side_by_side(
+        teams_then_players,
+        lambda: refresh_venue_dim(spark, layout, token),
+        lambda: refresh_match_type_dim(spark, layout, token),
+        lambda: refresh_date_dim(spark, layout, token),
+        lambda: refresh_referee_dim(spark, layout, token),
+    )
     refresh_match_fact(spark, layout, token)
     refresh_delivery_fact(spark, layout, token)
 
