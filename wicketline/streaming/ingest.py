@@ -95,7 +95,7 @@ def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing:
 
     ``listing=True`` reads a landing folder of Parquet listing drops (the columns of
     :data:`wicketline.sources.landing.FILE_SCHEMA`); otherwise a folder of the JSON files
-    themselves, whose modification time stands for their landing time.
+    themselves, subfolders included, each landing when the stream first sees it.
     """
     if listing:
         stream = (
@@ -114,7 +114,8 @@ def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing:
             .select(
                 "path",
                 F.col("modificationTime").alias("modified_ts"),
-                F.col("modificationTime").alias("landed_ts"),
+                # A late file keeps its old modification time; it lands when first seen.
+                F.current_timestamp().alias("landed_ts"),
                 "length",
                 "content",
             )
