@@ -34,6 +34,7 @@ LATER_FILES = "new_files"
 
 
 def first_load_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing folder as the first bulk load found it."""
     return landing.read_listing(spark, folder, FIRST_LOAD)
 
 
@@ -127,6 +128,7 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def document_meta(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw document's data version, creation date and revision."""
     meta = clean.document_meta(raw_of(first_load_files(spark, folder)))
     return meta.select("data_version", "created", "revision", "stg_file_name", "stg_modified_ts", "stg_file_row_number")
 
@@ -180,11 +182,13 @@ def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_deliveries_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Ball-by-ball rows once per delivery, extras kept as a map and wickets counted."""
     rows = clean.clean_deliveries_corrected(raw_of(first_load_files(spark, folder)))
     return _select(rows, clean.DELIVERY_CORRECTED_COLUMNS)
 
 
 def delivery_extras(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per extras member of a delivery: the extra type as written and its runs."""
     rows = clean.delivery_extras(raw_of(first_load_files(spark, folder)))
     return rows.select(
         "match_type_number", "team_name", "innings_index", "over", "delivery_index", "extra_type", "extra_runs",
@@ -193,6 +197,7 @@ def delivery_extras(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per wicket entry of a delivery, with kind, fielders and bowler."""
     rows = clean.delivery_wickets(raw_of(first_load_files(spark, folder)))
     return rows.select(
         "match_type_number", "team_name", "innings_index", "over", "delivery_index", "wicket_index",
@@ -201,6 +206,7 @@ def delivery_wickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_officials(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's match referee, reserve umpire, TV umpire and two field umpires."""
     rows = clean.match_officials(raw_of(first_load_files(spark, folder)))
     return rows.select(
         "match_type_number", *clean.OFFICIAL_ROLES, "stg_file_name", "stg_modified_ts", "stg_file_row_number"
@@ -244,52 +250,62 @@ def _latest_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batter_scores(spark: SparkSession, folder: str, match_id: int | None = None) -> DataFrame:
+    """Batting scorecard as the original model computes it, over crossed rows and every document."""
     deliveries = clean.clean_deliveries(raw_of(first_load_files(spark, folder)))
     return analysis.batter_scores(deliveries, match_id)
 
 
 def batter_scores_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Batting scorecard from each match's latest document, each delivery once."""
     rows = clean.clean_deliveries_corrected(_latest_first_load(spark, folder))
     return analysis.batter_scores_corrected(rows)
 
 
 def team_totals(spark: SparkSession, folder: str, match_id: int | None = None) -> DataFrame:
+    """Batter plus extra runs per match and team over crossed rows; NULL without extras."""
     deliveries = clean.clean_deliveries(raw_of(first_load_files(spark, folder)))
     return analysis.team_totals(deliveries, match_id)
 
 
 def team_totals_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Team totals, extras, wickets and deliveries from each match's latest document."""
     return analysis.team_totals_corrected(clean.clean_deliveries_corrected(_latest_first_load(spark, folder)))
 
 
 def delivery_match_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals: documents loaded, matches with headers and with deliveries, delivery rows."""
     layout, raw = stored_raw(spark, first_load_files(spark, folder), "control-totals")
     return analysis.delivery_match_count(raw, clean.clean_matches(raw), clean.clean_deliveries(raw))
 
 
 def innings_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per innings of each match's latest document: runs, wickets, legal balls, overs, extras."""
     rows = clean.clean_deliveries_corrected(_latest_first_load(spark, folder))
     return analysis.innings_summary(rows)
 
 
 def over_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and wickets per over with the innings' running total, for over-by-over charts."""
     rows = clean.clean_deliveries_corrected(_latest_first_load(spark, folder))
     return analysis.over_runs(rows)
 
 
 def extras_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Extras conceded per match type and extra type, from each match's latest document."""
     latest = _latest_first_load(spark, folder)
     rows = clean.delivery_extras(latest, {"match_type": clean.header_fields(F.col("info"))["match_type"]})
     return analysis.extras_by_type(rows)
 
 
 def dismissals_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Wicket entries per match type and kind, and how many name a fielder."""
     latest = _latest_first_load(spark, folder)
     rows = clean.delivery_wickets(latest, {"match_type": clean.header_fields(F.col("info"))["match_type"]})
     return analysis.dismissals_by_kind(rows)
 
 
 def bowler_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Legal balls, runs conceded and wickets credited per match and bowler."""
     return analysis.bowler_figures(_latest_first_load(spark, folder))
 
 
@@ -298,18 +314,22 @@ def _latest_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Played, won, lost, tied, no result, drawn and other per team and season."""
     return analysis.team_results(_latest_headers(spark, folder))
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Results between each unordered pair of teams."""
     return analysis.head_to_head(_latest_headers(spark, folder))
 
 
 def toss_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the toss winner wins, by match type and toss decision."""
     return analysis.toss_outcome(_latest_headers(spark, folder))
 
 
 def venue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches and mean first-innings score per venue and city."""
     layout, raw = stored_raw(spark, first_load_files(spark, folder), "venues")
     latest = latest_raw(raw)
     innings = analysis.innings_summary(clean.clean_deliveries_corrected(latest))
@@ -317,30 +337,36 @@ def venue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, deliveries and runs per season, match type and gender."""
     layout, raw = stored_raw(spark, first_load_files(spark, folder), "seasons")
     latest = latest_raw(raw)
     return analysis.season_summary(clean.clean_matches(latest), clean.clean_deliveries_corrected(latest))
 
 
 def official_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches each official worked in each role."""
     return analysis.official_appearances(clean.match_officials(_latest_first_load(spark, folder)))
 
 
 def player_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches per team and player from team sheets, with first and last match dates."""
     latest = _latest_first_load(spark, folder)
     players = clean.clean_players(latest, {"event_date": clean.header_fields(F.col("info"))["event_date"]})
     return analysis.player_appearances(players)
 
 
 def live_match_progress(spark: SparkSession, folder: str, match_id: int = LIVE_MATCH) -> DataFrame:
+    """Per landed document of one (live) match: revision, landing time, deliveries, runs, result."""
     return analysis.live_match_progress(raw_of(all_landed_files(spark, folder)), match_id)
 
 
 def resent_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches that arrived in more than one document, with their files and revisions."""
     return analysis.resent_matches(raw_of(all_landed_files(spark, folder)))
 
 
 def overcount_by_match(spark: SparkSession, folder: str) -> DataFrame:
+    """How far crossed rows and repeated documents inflate each team total."""
     layout, raw = stored_raw(spark, first_load_files(spark, folder), "overcount")
     default = analysis.team_totals(clean.clean_deliveries(raw))
     corrected = analysis.team_totals_corrected(clean.clean_deliveries_corrected(latest_raw(raw)))
@@ -348,6 +374,7 @@ def overcount_by_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matches_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches whose date is missing from the explicit calendar, and so leave the fact."""
     headers = clean.clean_matches(raw_of(first_load_files(spark, folder)))
     calendar = landing.read_listing(spark, folder, CALENDAR)
     return analysis.matches_outside_calendar(headers, calendar)
@@ -361,6 +388,7 @@ def _headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest match date, which size the calendar."""
     return dimensions.match_date_range(_headers(spark, folder))
 
 
@@ -385,6 +413,7 @@ FROM calendar_dates
 
 
 def date_dim_from_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension from explicit calendar literals, numbered in date order, NULLs last."""
     calendar = landing.read_listing(spark, folder, CALENDAR)
     return _select(dimensions.date_dim_from_calendar(calendar), dimensions.DATE_COLUMNS)
 
@@ -397,6 +426,7 @@ def team_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Store teams, then the player dimension: distinct players per team."""
     layout, raw = stored_raw(spark, first_load_files(spark, folder), "player-dim")
     write(dimensions.team_dim(clean.clean_matches(raw)), layout.path("team_dim"))
     players = dimensions.player_dim(clean.clean_players(raw), read(spark, layout, "team_dim"))
@@ -405,18 +435,22 @@ def player_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue dimension: distinct venue and city, a missing city stored as 'NA'."""
     return _select(dimensions.venue_dim(_headers(spark, folder)), dimensions.VENUE_COLUMNS)
 
 
 def match_type_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Match-type dimension: distinct match types."""
     return dimensions.match_type_dim(_headers(spark, folder))
 
 
 def referee_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Officials dimension: distinct name and role over the five official roles."""
     return dimensions.referee_dim(clean.match_officials(raw_of(first_load_files(spark, folder))))
 
 
 def players_on_two_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Player names held by more than one team, which multiply name-only lookups."""
     layout = built(spark, folder, "two-teams")
     return analysis.players_on_two_teams(read(spark, layout, "player_dim"), read(spark, layout, "team_dim"))
 
@@ -431,10 +465,12 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Match fact as the original model computes it, from a full build."""
     return _select(read(spark, built(spark, folder, "match-fact"), "match_fact"), facts.MATCH_FACT_COLUMNS)
 
 
 def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery fact as the original model computes it, from a full build."""
     return _select(read(spark, built(spark, folder, "delivery-fact"), "delivery_fact"), facts.DELIVERY_FACT_COLUMNS)
 
 
@@ -451,6 +487,7 @@ def match_fact_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_fact_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery fact with players looked up within their batting and bowling sides."""
     layout = modelled(spark, folder, "delivery-fact-corrected")
     rows = clean.clean_deliveries_corrected(read(spark, layout, "raw"), with_teams=True)
     dims = build.stored_dimensions(spark, layout)
@@ -458,6 +495,7 @@ def delivery_fact_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each clean match is missing from the original match fact."""
     layout = built(spark, folder, "dropped")
     return analysis.dropped_matches(
         read(spark, layout, "match_detail_clean"),
@@ -534,20 +572,24 @@ WIDTHS = (
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts in every column declared required, over a full build."""
     tables = _tables(spark, built(spark, folder, "check-not-null"))
     return quality.check_not_null({t: (tables[t], cols) for t, cols in NOT_NULL.items()})
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate and NULL values of the declared primary keys, over a full build."""
     tables = _tables(spark, built(spark, folder, "check-primary-key"))
     return quality.check_primary_key({t: (tables[t], c) for t, c in PRIMARY_KEYS.items()})
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphans of the declared foreign keys, over a full build."""
     tables = _tables(spark, built(spark, folder, "check-foreign-key"))
     return quality.check_foreign_key(tables, FOREIGN_KEYS)
 
 
 def check_column_width(spark: SparkSession, folder: str) -> DataFrame:
+    """Values wider than their declared digits or characters, over a full build."""
     tables = _tables(spark, built(spark, folder, "check-column-width"))
     return quality.check_column_width(tables, WIDTHS)
