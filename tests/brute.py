@@ -54,7 +54,7 @@ def text_of(row):
         except OSError:
             pass
     text = data.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("﻿") else text
+    return text[1:] if text.startswith("\ufeff") else text
 
 
 def units(row):
@@ -151,3 +151,58 @@ def latest_documents(path):
         if match not in best or rank > best[match][0]:
             best[match] = (rank, (row["path"], pos))
     return {m: key for m, (_, key) in best.items()}
+
+
+NULL_TOKENS = ("", "null", "\\n")
+
+
+def text(value):
+    """Text as the header rules read it: numbers as text, null tokens as None."""
+    if value is None or isinstance(value, (dict, list)):
+        return None
+    if isinstance(value, bool):
+        value = "true" if value else "false"
+    value = str(value)
+    return None if value in NULL_TOKENS else value
+
+
+def header(doc):
+    info = doc["info"]
+    outcome = info.get("outcome") if isinstance(info.get("outcome"), dict) else {}
+    teams = info.get("teams") if isinstance(info.get("teams"), list) else []
+    winner = text(outcome.get("winner"))
+    result = text(outcome.get("result"))
+    if winner is not None:
+        match_result = "Result Declared"
+    elif result == "tie":
+        match_result = "Tie"
+    elif result == "no result":
+        match_result = "No Result"
+    else:
+        match_result = result
+    toss = info.get("toss") if isinstance(info.get("toss"), dict) else {}
+    decision = text(toss.get("decision"))
+    return {
+        "match": as_int(info.get("match_type_number")),
+        "match_type": text(info.get("match_type")),
+        "season": text(info.get("season")),
+        "city": text(info.get("city")),
+        "venue": text(info.get("venue")),
+        "first_team": text(teams[0]) if len(teams) > 0 else None,
+        "second_team": text(teams[1]) if len(teams) > 1 else None,
+        "winner": winner if winner is not None else "NA",
+        "match_result": match_result,
+        "toss_winner": text(toss.get("winner")),
+        "toss_decision": decision[:1].upper() + decision[1:].lower() if decision else decision,
+        "dates": info.get("dates"),
+    }
+
+
+def latest_docs(path):
+    """(file row, position, document) of each match's latest document."""
+    latest = latest_documents(path)
+    return [
+        (row, pos, doc)
+        for row, pos, doc in raw_documents(path)
+        if latest.get(as_int(doc["info"].get("match_type_number"))) == (row["path"], pos)
+    ]

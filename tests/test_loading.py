@@ -28,7 +28,7 @@ def test_edge_files(spark):
     rows = [
         file_row("plain.json", doc),
         file_row("packed.json.gz", doc),
-        file_row("bom.json", None, raw="﻿".encode() + one_line),
+        file_row("bom.json", None, raw="\ufeff".encode() + one_line),
         file_row("array.json", [doc, doc]),
         file_row("lines.json", None, raw=one_line + b"\n\n" + one_line + b"\n"),
         file_row("truncated.json", None, raw=one_line[:-5]),
