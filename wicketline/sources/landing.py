@@ -21,8 +21,17 @@ GZIP_SUFFIX = ".gz"
 
 
 def read_listing(spark: SparkSession, folder: str, table: str = "match_files") -> DataFrame:
-    """A landing listing stored as ``<folder>/<table>.parquet``."""
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+    """A landing listing stored as ``<folder>/<table>.parquet``.
+
+    Parsing a file costs far more than reading its row, so a listing that splits into
+    fewer partitions than the cluster has cores is spread out first; a large listing
+    already has enough splits and is left as it is.
+    """
+    listing = spark.read.parquet(f"{folder}/{table}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < cores:
+        listing = listing.repartition(cores)
+    return listing
 
 
 def read_folder(spark: SparkSession, landing_path: str) -> DataFrame:
@@ -72,23 +81,40 @@ def file_keys(files: DataFrame) -> DataFrame:
     )
 
 
-def distinct_files(files: DataFrame) -> DataFrame:
+# Above this many (path, length) pairs listed more than once, copies are merged by one
+# aggregate over every file instead of a broadcast split.
+MAX_SHARED_KEYS = 1_000_000
+
+
+def _merge_copies(files: DataFrame) -> DataFrame:
+    return files.groupBy("path", "hashkey").agg(
+        F.min("modified_ts").alias("modified_ts"),
+        F.min("landed_ts").alias("landed_ts"),
+        F.max("length").alias("length"),
+        F.any_value("content").alias("content"),
+    )
+
+
+def distinct_files(files: DataFrame, max_shared_keys: int = MAX_SHARED_KEYS) -> DataFrame:
     """One row per distinct (path, content), with the bytes.
 
-    A stored listing may name one file twice. A real folder lists each path once, so
-    this aggregate only merges listing copies; partial aggregation merges copies that
-    share a partition before the shuffle.
+    Copies of one file share their path and length, so a count over those two narrow
+    columns finds the few candidates without reading any bytes. Files with a unique
+    (path, length) pass straight through a broadcast anti-join, with no shuffle; only the
+    candidates are merged by an aggregate on (path, content hash). If the candidate keys
+    exceed ``max_shared_keys`` they are not broadcast and every file goes through the
+    aggregate instead.
     """
-    return (
-        files.withColumn("hashkey", content_key(F.col("content")))
-        .groupBy("path", "hashkey")
-        .agg(
-            F.min("modified_ts").alias("modified_ts"),
-            F.min("landed_ts").alias("landed_ts"),
-            F.max("length").alias("length"),
-            F.any_value("content").alias("content"),
-        )
+    hashed = files.withColumn("hashkey", content_key(F.col("content")))
+    shared = (
+        files.groupBy("path", "length").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("path", "length")
     )
+    if shared.count() > max_shared_keys:
+        return _merge_copies(hashed)
+    keys = F.broadcast(shared)
+    single = hashed.join(keys, ["path", "length"], "left_anti")
+    repeated = _merge_copies(hashed.join(keys, ["path", "length"], "left_semi"))
+    return single.select(*repeated.columns).unionByName(repeated)
 
 
 def _make_gunzip():
