@@ -48,8 +48,9 @@ DELIVERY_CORRECTED_COLUMNS = (
 OFFICIAL_ROLES = ("match_referee", "reserve_umpire", "tv_umpire", "first_umpire", "second_umpire")
 
 
-# Carried along when present: landing time, and the refresh window a row was loaded in.
-CARRIED = ("stg_landed_ts", "load_window")
+# Carried along when present: landing time, the refresh window a row was loaded in, and
+# the ingest batch that loaded its document (lets a refresh read only the batches it needs).
+CARRIED = ("stg_landed_ts", "load_window", "ingest_batch")
 
 
 def _lineage(df: DataFrame) -> list[Column]:

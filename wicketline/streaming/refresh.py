@@ -44,6 +44,8 @@ from .ingest import (
 log = logging.getLogger(__name__)
 
 INCREMENT = "increment"
+# Matches whose delivery rows could not yet join any team or player, per refresh.
+PENDING_DELIVERY_MATCHES = "consumption/_pending_delivery_matches"
 REFRESHED_TABLES = (
     "raw", "rejects", "match_detail_clean", "player_clean", "delivery_clean", "date_dim", "team_dim",
     "player_dim", "venue_dim", "match_type_dim", "referee_dim", "match_fact", "delivery_fact",
@@ -62,6 +64,19 @@ def _others(spark: SparkSession, layout: Layout, table: str, token: int) -> Data
     return spark.read.parquet(path).where(F.col(INCREMENT) != F.lit(token))
 
 
+def _previous_token(old: DataFrame | None) -> int | None:
+    """High-water window of the last refresh that wrote this table (None before the first)."""
+    if old is None:
+        return None
+    return old.agg(F.max(INCREMENT)).first()[0]
+
+
+def _batches_of(headers: DataFrame, matches: DataFrame) -> list[int]:
+    """Ingest batches holding any document of the given matches (one small list)."""
+    rows = headers.join(matches, "match_type_number", "left_semi").select("ingest_batch").distinct().collect()
+    return [r[0] for r in rows]
+
+
 def _first_window(df: DataFrame, *keys: str) -> DataFrame:
     """Natural keys with the first window any row named them in."""
     return df.groupBy(*keys).agg(F.min("load_window").alias("load_window"))
@@ -184,14 +199,33 @@ def _key_windows(dim: DataFrame, key: str, as_key: str, as_window: str) -> DataF
 
 def refresh_match_fact(spark: SparkSession, layout: Layout, token: int) -> None:
     """Append the match fact of every match not yet in it, as of its first yielding window."""
-    matches = _read(spark, layout, "match_detail_clean").where(F.col("match_type_number").isNotNull())
+    headers = _read(spark, layout, "match_detail_clean").where(F.col("match_type_number").isNotNull())
     deliveries = _read(spark, layout, "delivery_clean")
     dims = _dims(spark, layout)
     old = _others(spark, layout, "match_fact", token)
+    matches = headers
+    prev = _previous_token(old)
     if old is not None:
         done = old.select(F.col("match_id").alias("match_type_number")).distinct()
-        matches = matches.join(done, "match_type_number", "left_anti")
-        deliveries = deliveries.join(done, "match_type_number", "left_anti")
+        open_headers = headers.join(done, "match_type_number", "left_anti")
+        # Only these open matches can pass their lookups now: those with documents since the
+        # last fact refresh, and those whose winner or toss winner has since become a team.
+        new_teams = dims["team_dim"].where(F.col(INCREMENT) > F.lit(prev)).select("team_name")
+        candidates = reduce(
+            DataFrame.unionByName,
+            [
+                open_headers.where(F.col("load_window") > F.lit(prev)).select("match_type_number"),
+                open_headers.join(new_teams.withColumnRenamed("team_name", "winner"), "winner").select("match_type_number"),
+                open_headers.join(new_teams.withColumnRenamed("team_name", "toss_winner"), "toss_winner").select(
+                    "match_type_number"
+                ),
+            ],
+        ).distinct()
+        matches = headers.join(candidates, "match_type_number", "left_semi")
+        batches = _batches_of(headers, candidates)
+        deliveries = deliveries.where(F.col("ingest_batch").isin(batches)).join(
+            candidates, "match_type_number", "left_semi"
+        )
     teams = dims["team_dim"]
     venues = dims["venue_dim"].select(
         F.col("venue_name").alias("venue"), "city", F.col("load_window").alias("w_venue")
@@ -230,9 +264,22 @@ def refresh_delivery_fact(spark: SparkSession, layout: Layout, token: int) -> No
     deliveries = _read(spark, layout, "delivery_clean")
     dims = _dims(spark, layout)
     old = _others(spark, layout, "delivery_fact", token)
+    pending_path = layout.path(PENDING_DELIVERY_MATCHES)
+    prev = _previous_token(old)
     if old is not None:
+        # Candidates: matches with documents since the last refresh, and matches whose rows
+        # were all still missing a team or player then (kept in a small pending table).
+        headers = _read(spark, layout, "match_detail_clean").where(F.col("match_type_number").isNotNull())
         done = old.select(F.col("match_id").alias("match_type_number")).distinct()
-        deliveries = deliveries.join(done, "match_type_number", "left_anti")
+        fresh = headers.where(F.col("load_window") > F.lit(prev)).select("match_type_number")
+        pending = _others(spark, layout, PENDING_DELIVERY_MATCHES, token)
+        if pending is not None:
+            fresh = fresh.unionByName(pending.where(F.col(INCREMENT) == F.lit(prev)).select("match_type_number"))
+        candidates = fresh.distinct().join(done, "match_type_number", "left_anti")
+        batches = _batches_of(headers, candidates)
+        deliveries = deliveries.where(F.col("ingest_batch").isin(batches)).join(
+            candidates, "match_type_number", "left_semi"
+        )
     teams = dims["team_dim"].select("team_name", "team_id", F.col("load_window").alias("w_team"))
     players = dims["player_dim"]
     name_windows = players.groupBy("player_name").agg(F.min("load_window").alias("w"))
@@ -277,6 +324,9 @@ def refresh_delivery_fact(spark: SparkSession, layout: Layout, token: int) -> No
         F.col("w_entry").alias("load_window"),
     )
     write_partition(fact, layout.path("delivery_fact"), INCREMENT, token)
+    # Matches with delivery rows that still yield no fact row wait for new teams or players.
+    waiting = deliveries.select("match_type_number").distinct().join(first, "match_type_number", "left_anti")
+    write_partition(waiting, pending_path, INCREMENT, token)
 
 
 def refresh_models(spark: SparkSession, layout: Layout, token: int) -> None:
