@@ -99,7 +99,7 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return documents.load_history(documents.parse_units(first_load_files(spark, folder)))
 
 
-# Reference SQL (DuckDB, over the listing table) for file_inventory with the default pattern.
+# SQL (DuckDB, over the listing table) stating what file_inventory returns with the default pattern.
 FILE_INVENTORY_SQL = """
 SELECT path, max(length) AS length, min(modified_ts) AS modified_ts, ends_with(path, '.gz') AS compressed
 FROM match_files
@@ -133,7 +133,7 @@ def document_meta(spark: SparkSession, folder: str) -> DataFrame:
     return meta.select("data_version", "created", "revision", "stg_file_name", "stg_modified_ts", "stg_file_row_number")
 
 
-# Reference SQL (DuckDB, over the listing table) for duplicate_content_files.
+# SQL (DuckDB, over the listing table) stating what duplicate_content_files returns.
 DUPLICATE_CONTENT_FILES_SQL = """
 SELECT list_sort(list(DISTINCT path)) AS paths, count(DISTINCT path) AS copies, max(length) AS length
 FROM match_files
@@ -250,7 +250,7 @@ def _latest_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batter_scores(spark: SparkSession, folder: str, match_id: int | None = None) -> DataFrame:
-    """Batting scorecard as the original model computes it, over crossed rows and every document."""
+    """Compatible batting scorecard, over crossed rows and every document."""
     deliveries = clean.clean_deliveries(raw_of(first_load_files(spark, folder)))
     return analysis.batter_scores(deliveries, match_id)
 
@@ -399,7 +399,7 @@ def date_dim_full_range(spark: SparkSession, folder: str) -> DataFrame:
     return _select(read(spark, layout, "date_dim"), dimensions.DATE_COLUMNS)
 
 
-# Reference SQL (DuckDB, over the calendar table) for date_dim_from_calendar.
+# SQL (DuckDB, over the calendar table) stating what date_dim_from_calendar returns.
 DATE_DIM_FROM_CALENDAR_SQL = """
 SELECT row_number() OVER (ORDER BY calendar_date ASC NULLS LAST) AS date_id,
        calendar_date AS full_dt,
@@ -465,12 +465,12 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Match fact as the original model computes it, from a full build."""
+    """Compatible-mode match fact, from a full build."""
     return _select(read(spark, built(spark, folder, "match-fact"), "match_fact"), facts.MATCH_FACT_COLUMNS)
 
 
 def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery fact as the original model computes it, from a full build."""
+    """Compatible-mode delivery fact, from a full build."""
     return _select(read(spark, built(spark, folder, "delivery-fact"), "delivery_fact"), facts.DELIVERY_FACT_COLUMNS)
 
 
@@ -495,7 +495,7 @@ def delivery_fact_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Why each clean match is missing from the original match fact."""
+    """Why each clean match is missing from the compatible-mode match fact."""
     layout = built(spark, folder, "dropped")
     return analysis.dropped_matches(
         read(spark, layout, "match_detail_clean"),

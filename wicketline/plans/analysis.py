@@ -2,7 +2,7 @@
 
 Reports that follow "each match once" read only the latest document of each match
 (:func:`wicketline.operators.latest.latest_raw`), so resends and live re-landings are not
-counted twice. Reports that reproduce the original scorecards read every document.
+counted twice. Compatible-mode scorecards read every document, as existing reports expect.
 Per-delivery reports read header fields from the same raw row instead of joining back.
 """
 
@@ -31,7 +31,7 @@ def illegal_ball(extras: Column) -> Column:
 
 
 def batter_scores(deliveries: DataFrame, match_id: int | None = None) -> DataFrame:
-    """Runs per match, team and batter over the crossed rows, as the original scorecard."""
+    """Runs per match, team and batter over the crossed rows, as the compatible scorecard."""
     if match_id is not None:
         deliveries = deliveries.where(F.col("match_type_number") == F.lit(match_id))
     return (
@@ -54,7 +54,7 @@ def batter_scores_corrected(deliveries: DataFrame) -> DataFrame:
 def team_totals(deliveries: DataFrame, match_id: int | None = None) -> DataFrame:
     """Batter runs plus extra runs per match and team over the crossed rows.
 
-    NULL when a team has no extra runs at all, as the original sum of sums gives.
+    NULL when a team has no extra runs at all: the compatible sum of two sums.
     """
     if match_id is not None:
         deliveries = deliveries.where(F.col("match_type_number") == F.lit(match_id))
