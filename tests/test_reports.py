@@ -141,3 +141,30 @@ def test_player_and_official_appearances(spark, folder, latest):
     assert got == {k: len(v) for k, v in players.items()}
     got = {(r.referee_name, r.referee_type): r.matches for r in jobs.official_appearances(spark, folder).collect()}
     assert got == {k: len(v) for k, v in officials.items()}
+
+
+def test_partnerships_and_fall_of_wickets(spark, folder, latest):
+    pairs = defaultdict(lambda: [0, 0])
+    falls = {}
+    for row, pos, doc in latest:
+        match = brute.as_int(doc["info"].get("match_type_number"))
+        for ii, inn in enumerate(doc["innings"]):
+            ordered = []
+            for ov in inn.get("overs") or []:
+                for di, d in enumerate(ov.get("deliveries") or []):
+                    ordered.append((brute.as_int(ov.get("over")) + 1, di, d))
+            ordered.sort(key=lambda t: (t[0], t[1]))
+            score, number = 0, 0
+            for over, _, d in ordered:
+                a, b = sorted((d.get("batter"), d.get("non_striker")))
+                p = pairs[(match, ii, a, b)]
+                p[0] += brute.as_int(d["runs"]["total"])
+                p[1] += 1
+                score += brute.as_int(d["runs"]["total"])
+                for w in d.get("wickets") or []:
+                    number += 1
+                    falls[(match, ii, number)] = (w.get("player_out"), score, over)
+    got = {(r.match_type_number, r.innings_index, r.batter_1, r.batter_2): [r.runs, r.deliveries] for r in jobs.partnerships(spark, folder).collect()}
+    assert got == dict(pairs)
+    got = {(r.match_type_number, r.innings_index, r.wicket_number): (r.player_out, r.score, r.over) for r in jobs.fall_of_wickets(spark, folder).collect()}
+    assert got == falls

@@ -309,6 +309,16 @@ def bowler_figures(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.bowler_figures(_latest_first_load(spark, folder))
 
 
+def partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and deliveries per batting pair in each innings of each match's latest document."""
+    return analysis.partnerships(_latest_first_load(spark, folder))
+
+
+def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Score at the fall of each wicket, per innings of each match's latest document."""
+    return analysis.fall_of_wickets(_latest_first_load(spark, folder))
+
+
 def _latest_headers(spark: SparkSession, folder: str) -> DataFrame:
     return clean.clean_matches(_latest_first_load(spark, folder))
 

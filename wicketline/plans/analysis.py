@@ -421,3 +421,52 @@ def dropped_matches(
     )
     return per_match.select("match_type_number", reason.alias("reason"), "headers")
 
+
+
+def partnerships(latest: DataFrame) -> DataFrame:
+    """Runs and deliveries per batting pair in each innings (pair order ignored)."""
+    balls = delivery_grain(latest)
+    pair = balls.select(
+        "match_type_number",
+        F.col("innings_index").cast("bigint").alias("innings_index"),
+        "team_name",
+        F.least("d.batter", "d.non_striker").alias("batter_1"),
+        F.greatest("d.batter", "d.non_striker").alias("batter_2"),
+        F.col("d.runs.total").alias("runs_total"),
+    )
+    return pair.groupBy("match_type_number", "innings_index", "batter_1", "batter_2").agg(
+        F.any_value("team_name").alias("team_name"),
+        F.coalesce(F.sum("runs_total"), F.lit(0)).cast("bigint").alias("runs"),
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+    )
+
+
+def fall_of_wickets(latest: DataFrame) -> DataFrame:
+    """The team's score when each wicket fell, wickets numbered in batting order per innings."""
+    balls = delivery_grain(latest).select(
+        "match_type_number",
+        F.col("innings_index").cast("bigint").alias("innings_index"),
+        "team_name",
+        "over",
+        F.col("delivery_index").cast("bigint").alias("delivery_index"),
+        F.col("d.runs.total").alias("runs_total"),
+        F.col("d.wickets").alias("wickets"),
+    )
+    innings = Window.partitionBy("match_type_number", "innings_index")
+    so_far = innings.orderBy("over", "delivery_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scored = balls.withColumn("score", F.coalesce(F.sum("runs_total").over(so_far), F.lit(0)).cast("bigint"))
+    per_wicket = scored.select(
+        "match_type_number", "innings_index", "team_name", "over", "delivery_index", "score",
+        F.posexplode("wickets").alias("wicket_index", "w"),
+    )
+    order = innings.orderBy("over", "delivery_index", "wicket_index")
+    return per_wicket.select(
+        "match_type_number",
+        "innings_index",
+        "team_name",
+        F.row_number().over(order).cast("bigint").alias("wicket_number"),
+        F.col("w.player_out").alias("player_out"),
+        F.col("w.kind").alias("kind"),
+        "score",
+        "over",
+    )
