@@ -46,3 +46,27 @@ def test_header_null_tokens(spark, data_dir):
     headers = clean.clean_matches(jobs.raw_of(jobs.first_load_files(spark, str(data_dir / "odd"))))
     bad = headers.where("city in ('', 'null', '\\\\n') or match_stage in ('', 'null', '\\\\n')").count()
     assert bad == 0
+
+
+def test_header_rules_match_plain_python(spark, data_dir):
+    path = str(data_dir / "odd" / "match_files.parquet")
+    want = {}
+    for row, pos, doc in brute.raw_documents(path):
+        h = brute.header(doc)
+        event = doc["info"].get("event") if isinstance(doc["info"].get("event"), dict) else {}
+        stage = brute.text(event.get("match_number")) or brute.text(event.get("stage")) or "NA"
+        dates = h["dates"] if isinstance(h["dates"], list) else []
+        first_date = brute.text(dates[0]) if dates else None
+        want[(row["path"], pos)] = (
+            h["match"], stage, first_date, h["first_team"], h["second_team"], h["match_result"], h["winner"],
+            h["toss_winner"], h["toss_decision"], h["city"], h["venue"], brute.as_int(doc["info"].get("overs")),
+        )
+    rows = clean.clean_matches(jobs.raw_of(jobs.first_load_files(spark, str(data_dir / "odd")))).collect()
+    got = {
+        (r.stg_file_name, r.stg_file_row_number): (
+            r.match_type_number, r.match_stage, r.event_date.isoformat() if r.event_date else None, r.first_team,
+            r.second_team, r.match_result, r.winner, r.toss_winner, r.toss_decision, r.city, r.venue, r.overs,
+        )
+        for r in rows
+    }
+    assert got == want
