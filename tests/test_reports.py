@@ -168,3 +168,38 @@ def test_partnerships_and_fall_of_wickets(spark, folder, latest):
     assert got == dict(pairs)
     got = {(r.match_type_number, r.innings_index, r.wicket_number): (r.player_out, r.score, r.over) for r in jobs.fall_of_wickets(spark, folder).collect()}
     assert got == falls
+
+
+def test_corrected_match_fact_measures(spark, folder, latest):
+    want = {}
+    for _, _, doc in latest:
+        h = brute.header(doc)
+        sides = {}
+        for x, team in (("a", h["first_team"]), ("b", h["second_team"])):
+            m = Counter()
+            overs = 0
+            for inn in doc["innings"]:
+                if inn.get("team") != team or team is None:
+                    continue
+                for ov in inn.get("overs") or []:
+                    for d in ov.get("deliveries") or []:
+                        extras = d.get("extras") or {}
+                        illegal = "wides" in extras or "noballs" in extras
+                        overs = max(overs, brute.as_int(ov.get("over")) + 1)
+                        m["bowls_played"] += 0 if illegal else 1
+                        m["extra_bowls_played"] += 1 if illegal else 0
+                        m["extra_runs_scored"] += brute.as_int(d["runs"]["extras"])
+                        m["fours"] += brute.as_int(d["runs"]["batter"]) == 4
+                        m["sixes"] += brute.as_int(d["runs"]["batter"]) == 6
+                        m["total_score"] += brute.as_int(d["runs"]["total"])
+                        m["wicket_lost"] += len(d.get("wickets") or [])
+            m["overs_played"] = overs
+            sides[x] = m
+        want[h["match"]] = tuple(sides[x][k] for x in ("a", "b") for k in MEASURES)
+    rows = jobs.match_fact_corrected(spark, folder).collect()
+    got = {r.match_id: tuple(r[f"{k}_by_team_{x}"] for x in ("a", "b") for k in MEASURES) for r in rows}
+    assert got == want
+
+
+MEASURES = ("overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored", "fours", "sixes",
+            "total_score", "wicket_lost")
