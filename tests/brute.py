@@ -31,9 +31,9 @@ def _loads(text):
         return False, None
 
 
-def files(path):
-    """Distinct (path, content) files of a listing with the earliest times."""
-    table = pq.read_table(path).to_pylist()
+def files(path, *more):
+    """Distinct (path, content) files of one or more listings with the earliest times."""
+    table = [row for p in (path, *more) for row in pq.read_table(p).to_pylist()]
     merged = {}
     for row in table:
         key = (row["path"], row["content"])
@@ -84,10 +84,10 @@ def units(row):
     return out
 
 
-def raw_documents(path):
+def raw_documents(path, *more):
     """Accepted documents as (file row, position, document)."""
     out = []
-    for row in files(path):
+    for row in files(path, *more):
         for pos, status, doc in units(row):
             if status == "loaded":
                 out.append((row, pos, doc))

@@ -203,3 +203,75 @@ def test_corrected_match_fact_measures(spark, folder, latest):
 
 MEASURES = ("overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored", "fours", "sixes",
             "total_score", "wicket_lost")
+
+
+def test_toss_season_and_venue_summaries(spark, folder, latest):
+    toss = defaultdict(lambda: [0, 0])
+    seasons = defaultdict(lambda: [0, 0, 0])
+    venues = defaultdict(lambda: [0, []])
+    for _, _, doc in latest:
+        h = brute.header(doc)
+        if h["match_result"] == "Result Declared":
+            t = toss[(h["match_type"], h["toss_decision"])]
+            t[0] += 1
+            t[1] += h["toss_winner"] == h["winner"]
+        gender = brute.text(doc["info"].get("gender"))
+        s = seasons[(h["season"], h["match_type"], gender)]
+        s[0] += 1
+        first_innings = None
+        for ii, inn in enumerate(doc["innings"]):
+            for ov in inn.get("overs") or []:
+                for d in ov.get("deliveries") or []:
+                    s[1] += 1
+                    s[2] += brute.as_int(d["runs"]["total"])
+                    if ii == 0:
+                        first_innings = (first_innings or 0) + brute.as_int(d["runs"]["total"])
+        v = venues[(h["venue"], h["city"] if h["city"] is not None else "NA")]
+        v[0] += 1
+        if first_innings is not None:
+            v[1].append(first_innings)
+    got = {(r.match_type, r.toss_decision): [r.matches, r.toss_winner_won] for r in jobs.toss_outcome(spark, folder).collect()}
+    assert got == dict(toss)
+    got = {(r.season, r.match_type, r.gender): [r.matches, r.deliveries, r.runs] for r in jobs.season_summary(spark, folder).collect()}
+    assert got == dict(seasons)
+    got = {(r.venue, r.city): (r.matches, r.avg_first_innings) for r in jobs.venue_summary(spark, folder).collect()}
+    want = {k: (n, sum(runs) / len(runs) if runs else None) for k, (n, runs) in venues.items()}
+    assert got.keys() == want.keys()
+    for k, (n, avg) in want.items():
+        assert got[k][0] == n
+        assert (got[k][1] is None and avg is None) or abs(got[k][1] - avg) < 1e-9
+
+
+def test_resends_and_live_progress_over_both_listings(spark, data_dir, folder):
+    first, later = (str(data_dir / SAMPLE / f"{t}.parquet") for t in ("match_files", "new_files"))
+    docs = brute.raw_documents(first, later)
+    per_match = defaultdict(list)
+    for row, pos, doc in docs:
+        match = brute.as_int(doc["info"].get("match_type_number"))
+        if match is not None:
+            per_match[match].append((row, pos, doc))
+    want = {}
+    for match, items in per_match.items():
+        if len(items) < 2:
+            continue
+        revisions = {brute.revision_of(d) for _, _, d in items} - {None}
+        want[match] = (
+            len(items), len(revisions), max(revisions) if revisions else None,
+            sorted({r["path"] for r, _, _ in items}),
+        )
+    got = {r.match_type_number: (r.documents, r.revisions, r.max_revision, list(r.files)) for r in jobs.resent_matches(spark, folder).collect()}
+    assert got == want
+
+    live = jobs.LIVE_MATCH
+    want = {}
+    for row, pos, doc in per_match.get(live, []):
+        balls = [d for inn in doc["innings"] for ov in inn.get("overs") or [] for d in ov.get("deliveries") or []]
+        want[(row["path"], pos)] = (
+            brute.revision_of(doc), len(balls), sum(brute.as_int(d["runs"]["total"]) for d in balls),
+            isinstance(doc["info"].get("outcome"), dict),
+        )
+    got = {
+        (r.stg_file_name, r.stg_file_row_number): (r.revision, r.deliveries, r.runs, r.has_result)
+        for r in jobs.live_match_progress(spark, folder).collect()
+    }
+    assert got == want
