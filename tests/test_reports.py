@@ -275,3 +275,35 @@ def test_resends_and_live_progress_over_both_listings(spark, data_dir, folder):
         for r in jobs.live_match_progress(spark, folder).collect()
     }
     assert got == want
+
+
+def test_corrected_delivery_fact_lookups(spark, data_dir, folder):
+    from wicketline.plans import build, clean, facts
+
+    layout = jobs.modelled(spark, folder, "delivery-lookups")
+    teams = {r.team_name: r.team_id for r in build.read(spark, layout, "team_dim").collect()}
+    players = {(r.team_id, r.player_name): r.player_id for r in build.read(spark, layout, "player_dim").collect()}
+    want = {}
+    for row, pos, doc in brute.raw_documents(str(data_dir / SAMPLE / "match_files.parquet")):
+        h = brute.header(doc)
+        for ii, inn in enumerate(doc["innings"]):
+            team = inn.get("team")
+            other = h["second_team"] if team == h["first_team"] else h["first_team"] if team == h["second_team"] else None
+            for ov in inn.get("overs") or []:
+                for di, d in enumerate(ov.get("deliveries") or []):
+                    key = (row["path"], pos, ii, brute.as_int(ov.get("over")) + 1, di)
+                    want[key] = (
+                        teams.get(team),
+                        players.get((teams.get(other), d.get("bowler"))),
+                        players.get((teams.get(team), d.get("batter"))),
+                        players.get((teams.get(team), d.get("non_striker"))),
+                    )
+    rows = clean.clean_deliveries_corrected(build.read(spark, layout, "raw"), with_teams=True)
+    fact = facts.delivery_fact_corrected(rows, build.read(spark, layout, "team_dim"), build.read(spark, layout, "player_dim"))
+    got = {
+        (r.stg_file_name, r.stg_file_row_number, r.innings_index, r.over, r.delivery_index): (
+            r.team_id, r.bowler_id, r.batter_id, r.non_striker_id
+        )
+        for r in fact.collect()
+    }
+    assert got == want

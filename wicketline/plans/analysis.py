@@ -426,12 +426,15 @@ def dropped_matches(
 def partnerships(latest: DataFrame) -> DataFrame:
     """Runs and deliveries per batting pair in each innings (pair order ignored)."""
     balls = delivery_grain(latest)
+    batter, partner = F.col("d.batter"), F.col("d.non_striker")
+    # least/greatest skip NULLs; a missing name stays NULL as the second of the pair.
+    known = batter.isNotNull() & partner.isNotNull()
     pair = balls.select(
         "match_type_number",
         F.col("innings_index").cast("bigint").alias("innings_index"),
         "team_name",
-        F.least("d.batter", "d.non_striker").alias("batter_1"),
-        F.greatest("d.batter", "d.non_striker").alias("batter_2"),
+        F.when(known, F.least(batter, partner)).otherwise(F.coalesce(batter, partner)).alias("batter_1"),
+        F.when(known, F.greatest(batter, partner)).alias("batter_2"),
         F.col("d.runs.total").alias("runs_total"),
     )
     return pair.groupBy("match_type_number", "innings_index", "batter_1", "batter_2").agg(
