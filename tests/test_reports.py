@@ -307,3 +307,44 @@ def test_corrected_delivery_fact_lookups(spark, data_dir, folder):
         for r in fact.collect()
     }
     assert got == want
+
+
+def test_dropped_match_reasons(spark, data_dir, folder):
+    from wicketline.plans import build
+
+    layout = jobs.built(spark, folder, "dropped-check")
+    in_fact = {r.match_id for r in build.read(spark, layout, "match_fact").select("match_id").collect()}
+    copies = defaultdict(list)
+    has_balls = set()
+    for _, _, doc in brute.raw_documents(str(data_dir / SAMPLE / "match_files.parquet")):
+        h = brute.header(doc)
+        if h["match"] is None:
+            continue
+        copies[h["match"]].append(h)
+        if any(ov.get("deliveries") for inn in doc["innings"] for ov in inn.get("overs") or []):
+            has_balls.add(h["match"])
+    teams = {t for hs in copies.values() for h in hs for t in (h["first_team"], h["second_team"]) if t is not None}
+
+    def no_date(h):
+        dates = h["dates"] if isinstance(h["dates"], list) else []
+        return not dates or brute.text(dates[0]) is None
+
+    want = {}
+    for match, hs in copies.items():
+        if match in in_fact:
+            continue
+        if match not in has_balls:
+            reason = "no_deliveries"
+        elif all(no_date(h) for h in hs):
+            reason = "no_date"
+        elif all(not {h["first_team"], h["second_team"], h["toss_winner"]} <= teams for h in hs):
+            reason = "no_team"
+        elif all(h["winner"] not in teams for h in hs):
+            reason = "no_winner"
+        elif all(h["city"] is None for h in hs):
+            reason = "no_city"
+        else:
+            reason = "other"
+        want[match] = (reason, len(hs))
+    got = {r.match_type_number: (r.reason, r.headers) for r in jobs.dropped_matches(spark, folder).collect()}
+    assert got == want
