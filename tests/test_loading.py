@@ -79,3 +79,39 @@ def test_file_inventory_lists_each_file_once(spark, data_dir):
     narrow = jobs.file_inventory(spark, folder, pattern=r".*\.gz").collect()
     assert {r.path for r in narrow} <= {r.path for r in everything}
     assert all(r.compressed for r in narrow)
+
+
+def test_scan_documents_and_document_meta(spark, data_dir):
+    import re
+
+    from wicketline import jobs
+
+    path = str(data_dir / "odd" / "match_files.parquet")
+    folder = str(data_dir / "odd")
+    prefix = "cricket/json/"
+    want = sorted(
+        (row["path"], pos)
+        for row in brute.files(path)
+        if row["path"].startswith(prefix)
+        for pos, status, _ in brute.units(row)
+        if status in ("loaded", "shape")
+    )
+    got = sorted((r.path, r.position) for r in jobs.scan_documents(spark, folder, prefix).collect())
+    assert got == want
+
+    def created(value):
+        if isinstance(value, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}", value):
+            try:
+                import datetime
+
+                return datetime.date.fromisoformat(value)
+            except ValueError:
+                return None
+        return None
+
+    want = {
+        (row["path"], pos): (created(doc["meta"].get("created")), brute.revision_of(doc))
+        for row, pos, doc in brute.raw_documents(path)
+    }
+    got = {(r.stg_file_name, r.stg_file_row_number): (r.created, r.revision) for r in jobs.document_meta(spark, folder).collect()}
+    assert got == want
