@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import brute
 import pytest
 
@@ -70,3 +72,28 @@ def test_header_rules_match_plain_python(spark, data_dir):
         for r in rows
     }
     assert got == want
+
+
+def test_flatten_row_counts_and_fielders(spark, data_dir):
+    path = str(data_dir / "odd" / "match_files.parquet")
+    folder = str(data_dir / "odd")
+    crossed = extras = 0
+    wickets = Counter()
+    for _, _, _, _, _, d, key in brute.deliveries(path):
+        crossed += max(len(d.get("extras") or {}), 1) * max(len(d.get("wickets") or []), 1)
+        extras += len(d.get("extras") or {})
+        for w in d.get("wickets") or []:
+            names = tuple(f.get("name") for f in (w.get("fielders") or []))
+            wickets[(key, w.get("player_out"), names)] += 1
+    players = sum(
+        len(names or []) for _, _, doc in brute.raw_documents(path) for names in (doc["info"].get("players") or {}).values()
+    )
+    assert jobs.clean_deliveries(spark, folder).count() == crossed
+    assert jobs.delivery_extras(spark, folder).count() == extras
+    got = Counter(
+        ((r.stg_file_name, r.stg_file_row_number), r.player_out, tuple(r.fielders))
+        for r in jobs.delivery_wickets(spark, folder).collect()
+    )
+    assert got == wickets
+    assert jobs.clean_players(spark, folder).count() == players
+    assert jobs.match_officials(spark, folder).count() == len(brute.raw_documents(path))
