@@ -12,6 +12,8 @@ the ledger column is replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,60 +37,68 @@ def mask(rules: tuple[str, ...]) -> int:
     return sum(1 << RULES.index(rule) for rule in rules)
 
 
-def _repeated_words(starts: Column) -> Column:
-    """Words covered by windows that begin at the sorted positions ``starts``."""
-    widths = F.transform(
-        starts, lambda at, k: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, k + 1) - at, F.lit(WINDOW)))
-    )
-    return F.aggregate(widths, F.lit(0).cast("long"), lambda total, width: total + width)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, wherever the planner moves the expression."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measurements as columns ``_m_*``; ``ledger`` folds them into one column.
+def _repeated_words(words: Column) -> Column:
+    """Words in windows found twice or more.
 
-    A window is found twice when its 64-bit hash is. Hashes are sorted with their positions,
-    so equal windows are neighbours and the cost stays n log n for a very long text.
+    A window is found twice when its 64-bit hash is. Hashes are sorted with their positions, so
+    equal windows are neighbours and the cost stays n log n for a very long text.
     """
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
-    windows = F.transform(
-        F.when(F.size("_m_words") >= WINDOW, F.sequence(F.lit(0), F.size("_m_words") - WINDOW)).otherwise(
-            F.array().cast("array<int>")
-        ),
-        lambda i: F.struct(
-            F.xxhash64(*[F.get("_m_words", i + k) for k in range(WINDOW)]).alias("h"),
-            i.alias("i"),
-        ),
-    )
 
-    def same(x: Column, k: Column) -> Column:
-        return F.coalesce(F.get("_m_sorted", k)["h"] == x["h"], F.lit(False))
-
-    repeated = F.filter("_m_sorted", lambda x, k: same(x, k - 1) | same(x, k + 1))
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return (
-        docs.withColumn("_m_words", words)
-        .withColumn("_m_sorted", F.sort_array(windows))
-        .withColumn("_m_starts", F.sort_array(F.transform(repeated, lambda x: x["i"])))
-        .withColumn("_m_lines", lines)
-        .withColumn("_m_n_words", F.size("_m_words").cast("long"))
-        .withColumn("_m_n_repeat_words", _repeated_words(F.col("_m_starts")))
-        .withColumn("_m_n_dup_lines", (F.size("_m_lines") - F.size(F.array_distinct("_m_lines"))).cast("long"))
-        .withColumn("_m_n_lines", F.size("_m_lines").cast("long"))
-        .withColumn("_m_word_chars", F.length(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")).cast("long"))
-        .withColumn(
-            "_m_n_symbols",
-            F.length(F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{SYMBOLS}]+", "")).cast("long"),
+    def window(i: Column) -> Column:
+        return F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]).alias("h"), i.alias("i"))
+
+    def repeated(windows: Column) -> Column:
+        def same(x: Column, k: Column) -> Column:
+            return F.coalesce(F.get(windows, k)["h"] == x["h"], F.lit(False))
+
+        return F.filter(windows, lambda x, k: same(x, k - 1) | same(x, k + 1))
+
+    def covered(starts: Column) -> Column:
+        widths = F.transform(
+            starts, lambda at, k: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, k + 1) - at, F.lit(WINDOW)))
         )
-        .drop("_m_words", "_m_sorted", "_m_starts", "_m_lines")
+        return F.aggregate(widths, F.lit(0).cast("long"), lambda total, width: total + width)
+
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), window))
+    starts = _let(windows, lambda w: F.sort_array(F.transform(repeated(w), lambda x: x["i"])))
+    return F.when(F.size(words) >= WINDOW, _let(starts, covered)).otherwise(0)
+
+
+def _length_without(text: Column, pattern: str) -> Column:
+    return F.length(F.regexp_replace(text, pattern, "")).cast("long")
+
+
+def measures(text: Column) -> Column:
+    """All measurements of a text as one struct."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    of_words = _let(
+        F.array_remove(F.split(text, SPACE), ""),
+        lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w).alias("repeated")),
+    )
+    of_lines = _let(
+        lines,
+        lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup")),
+    )
+    return _let(
+        F.struct(of_words.alias("words"), of_lines.alias("lines")),
+        lambda m: F.struct(
+            m["words"]["n"].alias("n_words"), _length_without(text, SPACE).alias("word_chars"),
+            _length_without(text, f"[^{SYMBOLS}]+").alias("n_symbols"), m["lines"]["n"].alias("n_lines"),
+            m["lines"]["dup"].alias("n_dup_lines"), m["words"]["repeated"].alias("n_repeat_words"),
+        ),
     )
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
-def ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> DataFrame:
-    """Add struct column ``into``: the measurements and ``failed``, the mask of failed rules."""
-    m = {name: F.col(f"_m_{name}") for name in MEASURES}
+def _failed(m: Column) -> Column:
+    """The mask of the rules that the measurements fail."""
     fails = {
         "few_words": m["n_words"] < 50,
         "repeated_words": 100 * m["n_repeat_words"] > 50 * m["n_words"],
@@ -99,8 +109,15 @@ def ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> DataFra
     failed = F.lit(0).cast("long")
     for bit, rule in enumerate(RULES):
         failed = failed.bitwiseOR(F.when(fails[rule], F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
-    row = F.struct(*[m[name].alias(name) for name in MEASURES], failed.alias("failed"))
-    return measure(docs, text).withColumn(into, row).drop(*[f"_m_{name}" for name in MEASURES])
+    return failed
+
+
+def ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> DataFrame:
+    """Add struct column ``into``: the measurements and ``failed``, the mask of failed rules."""
+    found = measures(F.coalesce(F.col(text), F.lit("")))
+    return docs.withColumn(
+        into, _let(found, lambda m: F.struct(*[m[name].alias(name) for name in MEASURES], _failed(m).alias("failed")))
+    )
 
 
 def passes(policy: str, failed: Column) -> Column:
