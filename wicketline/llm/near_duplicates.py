@@ -3,7 +3,8 @@
 Shingles are ordered from rare to common by counts over all documents. Two sets that are
 similar enough must share one of their first few shingles in that order, so documents only
 meet there. Length and positional filters drop pairs whose sizes or places rule out enough
-overlap; the rest is verified once per pair on the whole texts, after a suffix filter.
+overlap, and a suffix filter those whose sets differ too much within parts of the hash range.
+The rest is verified once per pair on the whole texts.
 
 Documents with equal sets form a class and take part once. Within large groups of near
 duplicates, not every pair has to be compared to find the groups: in the first rounds, each
@@ -71,6 +72,12 @@ def set_id(shingles: np.ndarray) -> int | None:
     return int(mixed(mixed(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None
 
 
+def profile(shingles: np.ndarray) -> bytes | None:
+    """How many shingles fall into each of 256 parts of the hash range; None if that takes over 16 bits."""
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256)
+    return counts.astype(np.uint16).tobytes() if counts.max() < 1 << 16 else None
+
+
 def prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per document: key, set, size and its first shingles, rare ones first."""
     counts = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, _shingle_slots, BITS, text).astype(np.uint64))
@@ -78,25 +85,27 @@ def prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in pieces(batch.column("text")):
-                sets, sizes, firsts = [], [], []
+                sets, sizes, firsts, profiles = [], [], [], []
                 for shingles in shingle_sets(data, offsets):
                     size = len(shingles)
                     # Equal counts keep the order of the hashes, so all texts share one order.
                     order = np.argsort(counts.value[_slots(shingles)], kind="stable")
                     sets.append(set_id(shingles))
                     sizes.append(size)
+                    profiles.append(profile(shingles))
                     firsts.append(shingles[order[: size - (PERCENT * size + 99) // 100 + 1]].view(np.int64))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum([len(x) for x in firsts])]).astype(np.int32)),
                     pa.array(np.concatenate(firsts)),
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").slice(row, len(sets)), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), lists],
-                    ["key", "set", "size", "first"],
+                    [batch.column("key").slice(row, len(sets)), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), lists,
+                     pa.array(profiles, pa.binary())],
+                    ["key", "set", "size", "first", "profile"],
                 )
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, set long, size long, first array<long>")
+    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, set long, size long, first array<long>, profile binary")
 
 
 def _only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +143,23 @@ def _may_link(size: Column, place: Column, other_size: Column, other_place: Colu
     return long_enough & ((100 + PERCENT) * overlap >= PERCENT * (size + other_size))
 
 
-def _may_overlap(a: np.ndarray, b: np.ndarray, need: int) -> bool:
-    """Suffix filter: split both sorted sets at a's median and bound the overlap of the parts."""
-    half = len(a) // 2
-    cut = int(np.searchsorted(b, a[half]))
-    return min(half, cut) + min(len(a) - half, len(b) - cut) >= need
+def suffix_filter(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets can overlap enough, judged by part of the hash range."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column("profile_a").to_pylist(), batch.column("profile_b").to_pylist()):
+                x, y = (np.frombuffer(p or b"", np.uint16).astype(np.int64) for p in (a, b))
+                keep.append(
+                    a is None or b is None
+                    or (100 + PERCENT) * int(np.minimum(x, y).sum()) >= PERCENT * int(x.sum() + y.sum())
+                )
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    profiles = classes.select("set", "profile")
+    rows = pairs.join(profiles.toDF("a", "profile_a"), "a").join(profiles.toDF("b", "profile_b"), "b")
+    return rows.select("a", "b", "profile_a", "profile_b").mapInArrow(run, "a long, b long")
 
 
 def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -171,7 +192,7 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     continue
                 total = len(x) + len(y)
                 need = -(-PERCENT * total // (100 + PERCENT))
-                if _may_overlap(x, y, need) and len(np.intersect1d(x, y, assume_unique=True)) >= need:
+                if len(np.intersect1d(x, y, assume_unique=True)) >= need:
                     linked.append((a, b))
             a, b = zip(*linked) if linked else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -182,10 +203,13 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
     """(node, root): the sets that are linked with others, and their component's root set.
 
-    ``classes`` has one row (set, key, size, first) per distinct set.
+    ``classes`` has one row (set, key, size, first, profile) per distinct set.
     """
     shared = stored(shared_shingles(classes), "shared-shingles")
     keys = classes.select(F.col("key"), "set")
+    # Profiles are only needed of sets that share a shingle with another one.
+    met = shared.select("set").distinct()
+    profiles = stored(classes.select("set", "profile").join(met, "set"), "shingle-profiles")
     tested = linked = None
     groups = None
     for round_no in range(PIVOT_ROUNDS + 1):
@@ -208,7 +232,7 @@ def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
         pairs = met.select(F.least("set", "o_set").alias("a"), F.greatest("set", "o_set").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
+        pairs = stored(suffix_filter(stored(pairs, "candidate-pairs"), profiles), "filtered-pairs")
         if pairs.isEmpty():
             if round_no == PIVOT_ROUNDS:
                 break
@@ -233,7 +257,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     first = sets.where("set is not null and key is not null").groupBy("key").agg(F.min("set").alias("set"))
     heads = stored(first.groupBy("set").agg(F.min("key").alias("key")), "shingle-classes")
     classes = sets.join(sized(heads), ["key", "set"])
-    groups = link(docs, classes.select("set", "key", "size", "first"), key, text)
+    groups = link(docs, classes, key, text)
     member = sets.select("key", "size", "set").join(sized(groups), F.col("set") == F.col("node"), "left")
     member = stored(member.select("key", "size", F.coalesce("root", "set").alias("root")), "shingle-groups")
     smallest = member.where("root is not null").groupBy("root").agg(F.min("key").alias("component"))

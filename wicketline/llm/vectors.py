@@ -1,6 +1,6 @@
 """Array helpers for Arrow text columns: raw bytes, word positions and 64-bit hashes.
 
-Texts are cut into pieces of a few megabytes of whole rows, so the temporary arrays stay
+Texts are cut into pieces of about a megabyte of whole rows, so the temporary arrays stay
 small however many rows a batch has. One very long text makes a piece of its own.
 """
 
@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 IS_SPACE = np.zeros(256, bool)
@@ -61,7 +61,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least n of each."""
-    return _powers(max(23, int(n).bit_length()))
+    return _powers(max(21, int(n).bit_length()))
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
