@@ -166,20 +166,42 @@ def sort_by_digit(rows: DataFrame) -> DataFrame:
     return dealt.mapInArrow(_sift, "doc long, start long, count long, lead long, repeated boolean")
 
 
-def _with_places(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Add ``places``, each document's runs packed into one number per run."""
+def _listed(rows: DataFrame) -> DataFrame:
+    """(doc, places): each document's runs in order, packed into one number per run."""
     packed = F.shiftleft("start", 24).bitwiseOR(F.shiftleft("count", 12)).bitwiseOR(F.col("lead"))
-    places = stored(rows.groupBy("doc").agg(F.sort_array(F.collect_set(packed)).alias("places")), "repeat-places")
+    return rows.groupBy("doc").agg(F.sort_array(F.collect_set(packed)).alias("places"))
+
+
+def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Join each document with its list of runs, which is broadcast if it is short enough."""
+    places = stored(places, "repeat-places")
     size = places.agg(F.sum(F.size("places") + 1)).first()[0] or 0
     return docs.join(sized(places, size // 4), "doc", how)
 
 
-def _unpacked(batch: pa.RecordBatch, row: int, rows: int) -> tuple[np.ndarray, ...]:
-    """(row, start, count, lead) of the runs in some rows of a batch."""
+def _lists(batch: pa.RecordBatch, row: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in the lists of some rows of a batch, and the row of each."""
     lists = batch.column("places").slice(row, rows)
     of_row = np.repeat(np.arange(rows), np.array(lists.value_lengths().fill_null(0), np.int64))
-    packed = np.array(lists.flatten(), np.int64)
-    return of_row, packed >> 24, (packed >> 12) & 0xFFF, packed & 0xFFF
+    return of_row, np.array(lists.flatten(), np.int64)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join runs that follow each other; each list then holds a start and an end in turn."""
+    for batch in batches:
+        of_row, packed = _lists(batch, 0, batch.num_rows)
+        start = packed >> 24
+        end = start + ((packed >> 12) & 0xFFF)
+        opens = np.ones(len(start), bool)
+        opens[1:] = (start[1:] != end[:-1]) | (of_row[1:] != of_row[:-1])
+        at = np.flatnonzero(opens)
+        closes = np.append(at[1:], len(start))[: len(at)] - 1
+        bounds = np.stack([start[at], end[closes]], 1).ravel()
+        sizes = 2 * np.bincount(of_row[at], minlength=batch.num_rows)
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(bounds))], ["doc", "places"]
+        )
 
 
 def _next_digit(docs: DataFrame, open_rows: DataFrame, digit: Callable, window: int) -> DataFrame:
@@ -187,11 +209,12 @@ def _next_digit(docs: DataFrame, open_rows: DataFrame, digit: Callable, window:
         for batch in batches:
             names = np.array(batch.column("doc"), np.int64)
             for row, data, offsets in pieces(batch.column("text")):
-                of_row, start, count, lead = _unpacked(batch, row, len(offsets) - 1)
+                of_row, packed = _lists(batch, row, len(offsets) - 1)
+                start, count, lead = packed >> 24, (packed >> 12) & 0xFFF, packed & 0xFFF
                 if len(start):
                     yield digit(prefix_hashes(data), names[row + of_row], offsets[of_row], start, count, lead, window)
 
-    return _with_places(docs, open_rows, "inner").select("doc", "text", "places").mapInArrow(run, SCHEMA)
+    return _with_places(docs, _listed(open_rows), "inner").select("doc", "text", "places").mapInArrow(run, SCHEMA)
 
 
 def named(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -231,10 +254,11 @@ def remove(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int
         for batch in batches:
             for row, data, offsets in pieces(batch.column("text")):
                 rows = len(offsets) - 1
-                of_row, start, count, _ = _unpacked(batch, row, rows)
+                of_row, bounds = _lists(batch, row, rows)
+                bounds = bounds + offsets[of_row]
                 change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, offsets[of_row] + start, 1)
-                np.add.at(change, offsets[of_row] + start + count + window - 1, -1)
+                np.add.at(change, bounds[::2], 1)
+                np.add.at(change, bounds[1::2] + window - 1, -1)
                 cut = np.cumsum(change[:-1]) > 0
                 removed = np.concatenate([[0], np.cumsum(cut)])
                 opens = cut.copy()
@@ -254,5 +278,6 @@ def remove(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int
                 )
 
     kind = whole.schema["key"].dataType.simpleString()
-    rows = _with_places(whole, repeated_runs(whole, window), "left").select("key", "text", "places")
+    runs = _listed(repeated_runs(whole, window)).mapInArrow(_merged, "doc long, places array<long>")
+    rows = _with_places(whole, runs, "left").select("key", "text", "places")
     return rows.mapInArrow(run, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
