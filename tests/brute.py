@@ -13,24 +13,30 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 
-class RepeatedKey(ValueError):
-    pass
+class RepeatedKey:
+    """Stands for an object that names a key twice."""
 
 
-def _no_repeats(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise RepeatedKey()
-    return dict(pairs)
+def _object(pairs):
+    return dict(pairs) if len({k for k, _ in pairs}) == len(pairs) else RepeatedKey()
 
 
 def _loads(text):
+    """(is JSON syntax, value)."""
     try:
-        return True, json.loads(text, object_pairs_hook=_no_repeats)
+        return True, json.loads(text, object_pairs_hook=_object)
     except ValueError:
         return False, None
 
 
+def _repeats(value):
+    if isinstance(value, dict):
+        return any(_repeats(v) for v in value.values())
+    if isinstance(value, list):
+        return any(_repeats(v) for v in value)
+    return isinstance(value, RepeatedKey)
+
+
 def files(path, *more):
     """Distinct (path, content) files of one or more listings with the earliest times."""
     table = [row for p in (path, *more) for row in pq.read_table(p).to_pylist()]
@@ -70,7 +76,7 @@ def units(row):
         parsed = [_loads(line) for line in text.split("\n") if line.strip()]
     out = []
     for i, (ok, doc) in enumerate(parsed, start=1):
-        if not ok:
+        if not ok or _repeats(doc):
             out.append((i, "parse", None))
         elif (
             isinstance(doc, dict)

@@ -2,8 +2,8 @@
 
 Reading rules, applied per file on the executors with no shuffle:
 
-* If the whole text is one JSON value, an array yields its elements in order and any
-  other value is itself the one document.
+* If the whole text is one value in JSON syntax, an array yields its elements in order and
+  any other value is itself the one document.
 * Otherwise each non-blank line is parsed on its own (newline-delimited files).
 * A file with no non-blank text is one 'empty' reject at position 0.
 * A text that is not valid JSON, or repeats an object key, is a 'parse' reject.
@@ -44,33 +44,54 @@ RAW_COLUMNS = (
 RAW_EXTRA_COLUMNS = ("stg_landed_ts",)
 
 
+def _one_value(text: F.Column) -> F.Column:
+    """The JSON value that a text consists of; NULL if it is none, or repeats an object key.
+
+    try_parse_json stops after the first value, so the text is parsed as the first element of
+    an array that ends with a number made from it. The number comes out as the second and last
+    element only if the text is one value and doesn't close the array early.
+    """
+    guard = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), guard.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == guard) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def _is_json(text: F.Column) -> F.Column:
+    """Whether a text is one value in JSON syntax, repeated object keys or not."""
+    one_more, two_more = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in (",0]", ",0,0]"))
+    return F.coalesce((one_more == 2) & (two_more == 3), F.lit(False))
+
+
 def _units(text: F.Column) -> F.Column:
     """Array of (doc, kind) units of one file's text."""
-    # try_parse_json stops after the first value, so '{..}\n{..}' would parse as one
-    # document. Wrapped in brackets, the text is a one-element array exactly when it holds
-    # one JSON value and nothing after it.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    whole = F.try_variant_get(wrapped, "$[0]", "variant")
-    elements = F.try_variant_get(wrapped, "$[0]", "array<variant>")
+    whole = _one_value(text)
+    elements = F.try_variant_get(whole, "$", "array<variant>")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    # Somewhere in these texts an object repeats a key; each element is judged by itself.
+    apart = F.when(text.rlike(r"^\s*\["), F.from_json(text, "array<string>")).otherwise(F.array(text))
     empty_unit = F.array(
         F.struct(F.try_parse_json(F.lit(None).cast("string")).alias("doc"), F.lit(REJECT_EMPTY).alias("kind"))
     )
     return (
         F.when(~text.rlike(r"\S"), empty_unit)
         .when(
-            one_value,
+            whole.isNotNull(),
             F.transform(
                 F.coalesce(elements, F.array(whole)),
                 lambda e: F.struct(e.alias("doc"), F.lit("whole").alias("kind")),
             ),
         )
-        .otherwise(
+        .when(
+            _is_json(text),
             F.transform(
-                lines, lambda line: F.struct(F.try_parse_json(line).alias("doc"), F.lit("line").alias("kind"))
-            )
+                apart,
+                lambda e: F.struct(
+                    _one_value(e).alias("doc"), F.when(e.rlike(r"^\s*[{\[]"), "line").otherwise("whole").alias("kind")
+                ),
+            ),
         )
+        .otherwise(F.transform(lines, lambda line: F.struct(_one_value(line).alias("doc"), F.lit("line").alias("kind"))))
     )
 
 
