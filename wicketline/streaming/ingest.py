@@ -14,6 +14,7 @@ same rows instead of adding them twice, and the checkpoints make sure no input i
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,7 @@ def load_files(spark: SparkSession, files: DataFrame, layout: Layout, batch: int
     re-run. Rows of the bulk load get window 0; later rows the window they landed in.
     """
     distinct = landing.distinct_files(files)
+    listed = distinct.select("path", "hashkey", "landed_ts", "modified_ts", "length")
     ledger_path = layout.path(LEDGER)
     if _table_exists(spark, ledger_path):
         seen = spark.read.parquet(ledger_path).where(F.col("ingest_batch") != batch).select("path", "hashkey")
@@ -84,12 +86,37 @@ def load_files(spark: SparkSession, files: DataFrame, layout: Layout, batch: int
         raw = documents.raw_rows(units).withColumn("load_window", window)
         write_partition(raw, layout.path("raw"), "ingest_batch", batch)
         write_partition(documents.reject_rows(units), layout.path("rejects"), "ingest_batch", batch)
-        loaded = units.select("path", "hashkey", "landed_ts").distinct()
-        write_partition(loaded, ledger_path, "ingest_batch", batch)
+        # Files whose bytes were loaded before are listed again, with their new times.
+        write_partition(listed, ledger_path, "ingest_batch", batch)
     finally:
         units.unpersist()
 
 
+def load_folder(spark: SparkSession, landing_path: str, layout: Layout) -> None:
+    """Load the files of a folder that are new, or have another time or length than before.
+
+    A file stream knows files by path only and would pass over an overwritten one. Listing the
+    folder reads no contents; only files that differ from the ledger are opened.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load(landing_path).select("path", F.col("modificationTime").alias("modified_ts"), "length")
+    batch = 0
+    ledger_path = layout.path(LEDGER)
+    if _table_exists(spark, ledger_path):
+        ledger = spark.read.parquet(ledger_path)
+        files = files.join(ledger.select("path", "modified_ts", "length"), ["path", "modified_ts", "length"], "left_anti")
+        batch = max(0, (ledger.agg(F.max("ingest_batch")).first()[0] or 0) + 1)
+    paths = [row.path for row in files.select("path").collect()]
+    if not paths:
+        return
+    landed = reader.load(paths).select(
+        "path", F.col("modificationTime").alias("modified_ts"),
+        # A late file keeps its old modification time; it lands when first seen.
+        F.lit(datetime.now(timezone.utc)).alias("landed_ts"), "length", "content",
+    )
+    load_files(spark, landed, layout, batch)
+
+
 def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing: bool = True) -> None:
     """Load every file that landed since the last run, then stop (one refresh's worth).
 
@@ -97,29 +124,15 @@ def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing:
     :data:`wicketline.sources.landing.FILE_SCHEMA`); otherwise a folder of the JSON files
     themselves, subfolders included, each landing when the stream first sees it.
     """
-    if listing:
-        stream = (
-            spark.readStream.schema(landing.FILE_SCHEMA)
-            .option("maxFileAge", MAX_FILE_AGE)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing_path)
-        )
-    else:
-        stream = (
-            spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFileAge", MAX_FILE_AGE)
-            .option("recursiveFileLookup", "true")
-            .load(landing_path)
-            .select(
-                "path",
-                F.col("modificationTime").alias("modified_ts"),
-                # A late file keeps its old modification time; it lands when first seen.
-                F.current_timestamp().alias("landed_ts"),
-                "length",
-                "content",
-            )
-        )
+    if not listing:
+        load_folder(spark, landing_path, layout)
+        return
+    stream = (
+        spark.readStream.schema(landing.FILE_SCHEMA)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing_path)
+    )
     query = (
         stream.writeStream.foreachBatch(lambda df, batch: load_files(spark, df, layout, int(batch)))
         .option("checkpointLocation", layout.path("_progress/ingest"))

@@ -44,6 +44,8 @@ from .ingest import (
 log = logging.getLogger(__name__)
 
 INCREMENT = "increment"
+# Ingest batches whose rows have reached every dimension and fact.
+MODELS_DONE = "models_done"
 # Matches whose delivery rows could not yet join any team or player, per refresh.
 PENDING_DELIVERY_MATCHES = "consumption/_pending_delivery_matches"
 REFRESHED_TABLES = (
@@ -64,11 +66,16 @@ def _others(spark: SparkSession, layout: Layout, table: str, token: int) -> Data
     return spark.read.parquet(path).where(F.col(INCREMENT) != F.lit(token))
 
 
-def _previous_token(old: DataFrame | None) -> int | None:
-    """High-water window of the last refresh that wrote this table (None before the first)."""
-    if old is None:
-        return None
-    return old.agg(F.max(INCREMENT)).first()[0]
+def _done_tokens(spark: SparkSession, layout: Layout) -> DataFrame | None:
+    path = layout.path(MODELS_DONE)
+    return spark.read.parquet(path) if _table_exists(spark, path) else None
+
+
+def _previous_token(spark: SparkSession, layout: Layout, token: int) -> int:
+    """Latest ingest batch that an earlier refresh has brought into all models."""
+    done = _done_tokens(spark, layout)
+    last = done.where(F.col(INCREMENT) < token).agg(F.max(INCREMENT)).first()[0] if done is not None else None
+    return BULK_BATCH - 1 if last is None else last
 
 
 def _batches_of(headers: DataFrame, matches: DataFrame) -> list[int]:
@@ -204,7 +211,7 @@ def refresh_match_fact(spark: SparkSession, layout: Layout, token: int) -> None:
     dims = _dims(spark, layout)
     old = _others(spark, layout, "match_fact", token)
     matches = headers
-    prev = _previous_token(old)
+    prev = _previous_token(spark, layout, token)
     if old is not None:
         done = old.select(F.col("match_id").alias("match_type_number")).distinct()
         open_headers = headers.join(done, "match_type_number", "left_anti")
@@ -214,7 +221,7 @@ def refresh_match_fact(spark: SparkSession, layout: Layout, token: int) -> None:
         candidates = reduce(
             DataFrame.unionByName,
             [
-                open_headers.where(F.col("load_window") > F.lit(prev)).select("match_type_number"),
+                open_headers.where(F.col("ingest_batch") > F.lit(prev)).select("match_type_number"),
                 open_headers.join(new_teams.withColumnRenamed("team_name", "winner"), "winner").select("match_type_number"),
                 open_headers.join(new_teams.withColumnRenamed("team_name", "toss_winner"), "toss_winner").select(
                     "match_type_number"
@@ -265,13 +272,13 @@ def refresh_delivery_fact(spark: SparkSession, layout: Layout, token: int) -> No
     dims = _dims(spark, layout)
     old = _others(spark, layout, "delivery_fact", token)
     pending_path = layout.path(PENDING_DELIVERY_MATCHES)
-    prev = _previous_token(old)
+    prev = _previous_token(spark, layout, token)
     if old is not None:
         # Candidates: matches with documents since the last refresh, and matches whose rows
         # were all still missing a team or player then (kept in a small pending table).
         headers = _read(spark, layout, "match_detail_clean").where(F.col("match_type_number").isNotNull())
         done = old.select(F.col("match_id").alias("match_type_number")).distinct()
-        fresh = headers.where(F.col("load_window") > F.lit(prev)).select("match_type_number")
+        fresh = headers.where(F.col("ingest_batch") > F.lit(prev)).select("match_type_number")
         pending = _others(spark, layout, PENDING_DELIVERY_MATCHES, token)
         if pending is not None:
             fresh = fresh.unionByName(pending.where(F.col(INCREMENT) == F.lit(prev)).select("match_type_number"))
@@ -344,19 +351,18 @@ def refresh_models(spark: SparkSession, layout: Layout, token: int) -> None:
     )
     refresh_match_fact(spark, layout, token)
     refresh_delivery_fact(spark, layout, token)
+    write_partition(spark.range(1), layout.path(MODELS_DONE), INCREMENT, token)
 
 
 def high_water(spark: SparkSession, layout: Layout) -> int:
-    """Latest load window among raw rows (0 when only the bulk load is present)."""
-    top = _read(spark, layout, "raw").agg(F.max("load_window")).first()[0]
-    return int(top or 0)
+    """Latest ingest batch with raw rows."""
+    top = _read(spark, layout, "raw").agg(F.max("ingest_batch")).first()[0]
+    return BULK_BATCH if top is None else int(top)
 
 
 def _last_token(spark: SparkSession, layout: Layout) -> int | None:
-    path = layout.path("delivery_fact")
-    if not _table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max(INCREMENT)).first()[0]
+    done = _done_tokens(spark, layout)
+    return None if done is None else done.agg(F.max(INCREMENT)).first()[0]
 
 
 def initialize(spark: SparkSession, files: DataFrame, root: str) -> Layout:
@@ -364,7 +370,7 @@ def initialize(spark: SparkSession, files: DataFrame, root: str) -> Layout:
     layout = Layout(root)
     load_files(spark, files, layout, BULK_BATCH, bulk=True)
     run_clean_feeds(spark, layout)
-    refresh_models(spark, layout, 0)
+    refresh_models(spark, layout, BULK_BATCH)
     return layout
 
 
@@ -384,12 +390,14 @@ def refresh(spark: SparkSession, landing_path: str, root: str, listing: bool = T
     return table_counts(spark, layout)
 
 
-def refresh_every(spark: SparkSession, landing_path: str, root: str, interval_seconds: int = 300, runs: int | None = None) -> None:
+def refresh_every(
+    spark: SparkSession, landing_path: str, root: str, interval_seconds: int = 300, runs: int | None = None, listing: bool = True
+) -> None:
     """Run :func:`refresh` on a fixed clock (every five minutes by default)."""
     done = 0
     while runs is None or done < runs:
         started = time.time()
-        refresh(spark, landing_path, root)
+        refresh(spark, landing_path, root, listing=listing)
         done += 1
         time.sleep(max(0.0, interval_seconds - (time.time() - started)))
 
