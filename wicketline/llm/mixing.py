@@ -218,7 +218,7 @@ def plan(
     placed = placed.join(
         picked, (F.col("no") == F.col("edge_no")) & F.col("key").eqNullSafe(F.col("edge_key")), "left"
     )
-    more = (_edge_block() < F.col("edge")) | F.col("edge_no").isNotNull()
+    more = (F.col("size") > 0) & ((_edge_block() < F.col("edge")) | F.col("edge_no").isNotNull())
     times = F.col("passes") + F.when(more, 1).otherwise(0)
     block = F.shiftright("place", ORDER_BITS - BITS).cast("int")
     return placed.withColumn("times", times).select(
