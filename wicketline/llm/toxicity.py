@@ -32,7 +32,9 @@ from wicketline.llm.vectors import pieces, words
 
 BITS = 20
 PASSAGE = 25
-DISCOUNT = 2.0
+DISCOUNT = 5.0
+# Log-likelihood differences of a word up to this size are put down to chance.
+CHANCE = 2.0
 SHARED = 0.2
 # At most this many labelled texts of each class are learned from, chosen by hash of their keys.
 LABELLED_TEXTS = 20_000
@@ -79,7 +81,7 @@ def word_evidence(shared: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -
         odds.append(np.log((1 - SHARED) * own / max(own.sum(), 1) + SHARED * backoff))
     evidence = odds[0] - odds[1]
     evidence[(toxic <= DISCOUNT) & (ordinary <= DISCOUNT)] = 0
-    return evidence.astype(np.float32)
+    return (np.sign(evidence) * np.maximum(np.abs(evidence) - CHANCE, 0)).astype(np.float32)
 
 
 def _strongest(evidence: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
