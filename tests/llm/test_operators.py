@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from wicketline.llm import bpe, exact_duplicates, html_text, language, mixing, near_duplicates, quality, repeats, toxicity, warc
+from wicketline.llm import bpe, components, exact_duplicates, html_text, language, mixing, near_duplicates, quality, repeats, toxicity, warc
 
 RNG = random.Random(3)
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -94,6 +94,16 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.find(empty).count() == 0
 
 
+def test_components_equal_plain_merging(spark):
+    links = [(i, i + 1) for i in range(40)] + [(RNG.randrange(100, 180), RNG.randrange(100, 180)) for _ in range(60)] + [(200, 200)]
+    root = {n: n for link in links for n in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.root) for r in found) == sorted((n, r) for n, r in root.items() if n != r)
+
+
 def test_exact_duplicates(docs, empty):
     groups: dict[str, list] = {}
     for i, t in enumerate(TEXTS):

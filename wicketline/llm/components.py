@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from wicketline.llm.storage import stored
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root that hangs on nothing itself."""
+    ends = edges.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("root", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the roots; the root is its component's smallest node.
 
@@ -20,12 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct(),
         "links",
     )
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == state or now[0] == 0:
-            return edges
-        state = now
+    while not _settled(edges):
         both = edges.union(edges.select("root", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
         tied = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct()
@@ -33,3 +34,4 @@ def components(links: DataFrame) -> DataFrame:
         lowest = tied.groupBy("node").agg(F.min("root").alias("lowest"))
         below = tied.join(lowest, "node").where("root != lowest").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
         edges = stored(below.union(lowest).distinct(), "links")
+    return edges

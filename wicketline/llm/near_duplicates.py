@@ -210,7 +210,7 @@ def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
     # Profiles are only needed of sets that share a shingle with another one.
     met = shared.select("set").distinct()
     profiles = stored(classes.select("set", "profile").join(met, "set"), "shingle-profiles")
-    tested = linked = None
+    tested = None
     groups = None
     for round_no in range(PIVOT_ROUNDS + 1):
         members = shared
@@ -245,8 +245,8 @@ def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
         )
         found = stored(verify(pairs, texts), "links")
         tested = pairs if tested is None else tested.union(pairs)
-        linked = found if linked is None else linked.union(found)
-        groups = components(linked)
+        # Groups found before are links to their roots, so only they and the new links are merged.
+        groups = components(found if groups is None else found.union(groups))
     return groups if groups is not None else components(shared.select(F.col("set").alias("a"), F.col("set").alias("b")))
 
 
