@@ -3,12 +3,13 @@
 Shingles are ordered from rare to common by counts over all documents. Two sets that are
 similar enough must share one of their first few shingles in that order, so documents only
 meet there. Length and positional filters drop pairs whose sizes or places rule out enough
-overlap, and a suffix filter those whose sets differ too much within parts of the hash range.
+overlap. Parity sketches drop short sets that differ too much, as they meet, and a suffix
+filter those that differ too much within parts of the hash range.
 The rest is verified once per pair on the whole texts.
 
 Documents with equal sets form a class and take part once. Within large groups of near
 duplicates, not every pair has to be compared to find the groups: in the first rounds, each
-shared shingle's documents are only compared with one pivot, and groups found so far are
+shared shingle's documents are only compared with a few pivots, and groups found so far are
 merged. The last round compares all pairs that share a shingle and are still in different
 groups. So no link between groups is missed, and no group costs the square of its size.
 
@@ -35,7 +36,8 @@ from wicketline.llm.vectors import mixed, pieces, words
 WORDS = 5
 PERCENT = 80
 BITS = 18
-PIVOT_ROUNDS = 3
+# Pivots per shingle in each round before the last: the fewer documents are left, the more.
+PIVOTS = (1, 4, 32)
 # Odd factors that tell the places in a shingle apart.
 FACTORS = np.array([pow(0xC2B2AE3D27D4EB4F, k + 1, 1 << 64) for k in range(WORDS)], np.uint64)
 CACHED_SETS = 2000
@@ -78,6 +80,15 @@ def profile(shingles: np.ndarray) -> bytes | None:
     return counts.astype(np.uint16).tobytes() if counts.max() < 1 << 16 else None
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """256 bits that say of each part of the hashes whether it has an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per document: key, set, size and its first shingles, rare ones first."""
     counts = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, _shingle_slots, BITS, text).astype(np.uint64))
@@ -85,7 +96,7 @@ def prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in pieces(batch.column("text")):
-                sets, sizes, firsts, profiles = [], [], [], []
+                sets, sizes, firsts, profiles, sketches = [], [], [], [], []
                 for shingles in shingle_sets(data, offsets):
                     size = len(shingles)
                     # Equal counts keep the order of the hashes, so all texts share one order.
@@ -93,6 +104,7 @@ def prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
                     sets.append(set_id(shingles))
                     sizes.append(size)
                     profiles.append(profile(shingles))
+                    sketches.append(sketch(shingles))
                     firsts.append(shingles[order[: size - (PERCENT * size + 99) // 100 + 1]].view(np.int64))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum([len(x) for x in firsts])]).astype(np.int32)),
@@ -100,12 +112,12 @@ def prefixes(docs: DataFrame, key: str, text: str) -> DataFrame:
                 )
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").slice(row, len(sets)), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), lists,
-                     pa.array(profiles, pa.binary())],
-                    ["key", "set", "size", "first", "profile"],
+                     pa.array(profiles, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                    ["key", "set", "size", "first", "profile", "sketch"],
                 )
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, set long, size long, first array<long>, profile binary")
+    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, set long, size long, first array<long>, profile binary, sketch array<long>")
 
 
 def _only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,18 +141,32 @@ def _only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_shingles(classes: DataFrame) -> DataFrame:
-    """(shingle, set, size, place) of the first shingles that more than one class has."""
-    rows = classes.select(F.posexplode("first").alias("place", "shingle"), "set", "size")
-    rows = rows.select("shingle", "set", F.col("size").cast("int").alias("size"), "place")
-    schema = "shingle long, set long, size int, place int"
+    """(shingle, set, size, place, sketch) of the first shingles that more than one class has."""
+    rows = classes.select(F.posexplode("first").alias("place", "shingle"), "set", "size", "sketch")
+    rows = rows.select("shingle", "set", F.col("size").cast("int").alias("size"), "place", "sketch")
+    schema = "shingle long, set long, size int, place int, sketch array<long>"
     return rows.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_only_shared, schema)
 
 
-def _may_link(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
-    """Length and positional filters for two sets that share a shingle."""
-    overlap = F.least(place, other_place) + F.least(size - place, other_size - other_place)
+MEMBER = ("set", "size", "place", "sketch", "root")
+
+
+def _may_link() -> Column:
+    """Length, positional and parity filters for two sets that meet at a shingle, taken as the first they share.
+
+    Linked sets also meet at the first shingle they share, and all that they share lies from there
+    on. So this drops no link, and most pairs pass at one shingle instead of at many. The other
+    set's columns start with ``o_``.
+    """
+    size, other_size = F.col("size"), F.col("o_size")
     long_enough = 100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size)
-    return long_enough & ((100 + PERCENT) * overlap >= PERCENT * (size + other_size))
+    overlap = F.least(size - F.col("place"), other_size - F.col("o_place"))
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("o_sketch")[i])) for i in range(4))
+    return (
+        long_enough
+        & ((100 + PERCENT) * overlap >= PERCENT * (size + other_size))
+        & ((100 + PERCENT) * differing <= (100 - PERCENT) * (size + other_size))
+    )
 
 
 def suffix_filter(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -203,7 +229,7 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
     """(node, root): the sets that are linked with others, and their component's root set.
 
-    ``classes`` has one row (set, key, size, first, profile) per distinct set.
+    ``classes`` has one row (set, key, size, first, profile, sketch) per distinct set.
     """
     shared = stored(shared_shingles(classes), "shared-shingles")
     keys = classes.select(F.col("key"), "set")
@@ -212,30 +238,31 @@ def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
     profiles = stored(classes.select("set", "profile").join(met, "set"), "shingle-profiles")
     tested = None
     groups = None
-    for round_no in range(PIVOT_ROUNDS + 1):
-        members = shared
+    members = shared.withColumn("root", F.col("set"))
+    for round_no, pivots in enumerate((*PIVOTS, None)):
         if groups is not None:
-            members = members.join(sized(groups), F.col("set") == F.col("node"), "left").drop("node")
-        members = members.withColumn("root", F.coalesce("root", "set") if groups is not None else F.col("set"))
-        pivot = members.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64(F.lit(round_no), "root"), F.xxhash64(F.lit(round_no), "set"), "set", "size", "place", "root")).alias("p"),
-            F.min("root").alias("low"), F.max("root").alias("high"),
-        ).where("low != high").select("shingle", "p")
-        open_to = members.join(pivot, "shingle").where(F.col("root") != F.col("p.root"))
-        if round_no == PIVOT_ROUNDS:
+            members = members.join(sized(groups.toDF("set", "merged")), "set", "left")
+            members = members.withColumn("root", F.coalesce("merged", "root")).drop("merged")
+            # A shingle whose sets are all in one group has nothing left to find.
+            mixed_ones = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+            members = stored(members.join(mixed_ones.select("shingle"), "shingle"), "open-shingles")
+        lot = F.xxhash64(F.lit(round_no), "set")
+        pivot = members.groupBy("shingle", F.pmod(lot, F.lit(pivots or 1)).alias("share")).agg(
+            F.min(F.struct(lot, *MEMBER)).alias("p")
+        )
+        open_to = members.join(pivot.select("shingle", "p"), "shingle").where(F.col("root") != F.col("p.root"))
+        if pivots is None:
             # Of two groups at a shingle, at least one is not the pivot's: its members meet all others.
-            others = members.select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("set", "size", "place", "root")])
+            others = members.select("shingle", *[F.col(c).alias(f"o_{c}") for c in MEMBER])
             met = open_to.join(others, "shingle").where("root != o_root")
         else:
-            met = open_to.select("*", *[F.col(f"p.{c}").alias(f"o_{c}") for c in ("set", "size", "place", "root")])
-        met = met.where(_may_link(F.col("size"), F.col("place"), F.col("o_size"), F.col("o_place")))
+            met = open_to.select("*", *[F.col(f"p.{c}").alias(f"o_{c}") for c in MEMBER])
+        met = met.where(_may_link())
         pairs = met.select(F.least("set", "o_set").alias("a"), F.greatest("set", "o_set").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(suffix_filter(stored(pairs, "candidate-pairs"), profiles), "filtered-pairs")
         if pairs.isEmpty():
-            if round_no == PIVOT_ROUNDS:
-                break
             continue
         needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         needed = stored(keys.join(needed, "set"), "candidate-keys")
