@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from ..operators.lookup import sized_broadcast
+
 FILE_COLUMNS = ("path", "modified_ts", "landed_ts", "length", "content")
 
 # Schema of a landing listing, for streaming reads that cannot infer it.
@@ -81,11 +83,6 @@ def file_keys(files: DataFrame) -> DataFrame:
     )
 
 
-# Above this many (path, length) pairs listed more than once, copies are merged by one
-# aggregate over every file instead of a broadcast split.
-MAX_SHARED_KEYS = 1_000_000
-
-
 def _merge_copies(files: DataFrame) -> DataFrame:
     return files.groupBy("path", "hashkey").agg(
         F.min("modified_ts").alias("modified_ts"),
@@ -95,23 +92,20 @@ def _merge_copies(files: DataFrame) -> DataFrame:
     )
 
 
-def distinct_files(files: DataFrame, max_shared_keys: int = MAX_SHARED_KEYS) -> DataFrame:
+def distinct_files(files: DataFrame) -> DataFrame:
     """One row per distinct (path, content), with the bytes.
 
     Copies of one file share their path and length, so a count over those two narrow
     columns finds the few candidates without reading any bytes. Files with a unique
-    (path, length) pass straight through a broadcast anti-join, with no shuffle; only the
-    candidates are merged by an aggregate on (path, content hash). If the candidate keys
-    exceed ``max_shared_keys`` they are not broadcast and every file goes through the
-    aggregate instead.
+    (path, length) pass through an anti-join; only the candidates are merged by an aggregate
+    on (path, content hash). The candidates are counted and, when few enough, broadcast, so
+    that the bytes of unique files aren't shuffled.
     """
     hashed = files.withColumn("hashkey", content_key(F.col("content")))
     shared = (
         files.groupBy("path", "length").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("path", "length")
     )
-    if shared.count() > max_shared_keys:
-        return _merge_copies(hashed)
-    keys = F.broadcast(shared)
+    keys = sized_broadcast(shared)
     single = hashed.join(keys, ["path", "length"], "left_anti")
     repeated = _merge_copies(hashed.join(keys, ["path", "length"], "left_semi"))
     return single.select(*repeated.columns).unionByName(repeated)
