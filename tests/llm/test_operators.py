@@ -142,6 +142,16 @@ def test_toxic_texts_score_higher(spark):
     assert scores[1] > 0.5 > max(scores[2], scores[3], scores[4])
 
 
+def test_rare_words_never_pass_for_insults(spark):
+    # Made-up words. Among 400,000 of them, many share the first 20 bits of their hash with one of the insults.
+    insults = [f"vile{i}" for i in range(40)]
+    rows = [(i, _text(30) + " " + " ".join(RNG.sample(insults, 12) if i % 2 else RNG.sample(WORDS.findall(BASE[3]), 12)), i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "key long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    rare = spark.createDataFrame([(i, " ".join(f"rare{i}x{k}" for k in range(1000))) for i in range(400)], "doc_id long, text string")
+    assert len({r.score for r in toxicity.score(rare, model).collect()}) == 1
+
+
 def test_quality_measurements(docs, empty):
     for row in quality.ledger(docs).collect():
         words = WORDS.findall(row.text or "")

@@ -11,7 +11,9 @@ divided by the passage's length, is compared between passages; the highest decid
 few insults in a long text are not averaged away. A logistic curve fitted to the labelled texts
 turns it into a score.
 
-Words are counted by hash in ``2^BITS`` slots, which bounds the model whatever the corpus is.
+Words are told apart by 64-bit hash. The model holds the words that follow enough others in the
+labelled texts, and only these are counted in the corpus: its size is bounded by the labelled
+texts that are learned from, and no other word can pass for one of its words.
 
 Defined results for odd input: null and empty texts get the score of a passage that says
 nothing. Labels other than 0 and 1 and missing labels teach nothing; if one class has no text,
@@ -27,10 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wicketline.llm.tables import slot_counts
-from wicketline.llm.vectors import pieces, words
+from wicketline.llm.tables import SLICES, slot_counts
+from wicketline.llm.vectors import mixed, pieces, words
 
-BITS = 20
 PASSAGE = 25
 DISCOUNT = 5.0
 # Log-likelihood differences of a word up to this size are put down to chance.
@@ -41,50 +42,66 @@ LABELLED_TEXTS = 20_000
 BINS = 400
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+def _places(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each word is among the sorted ``known`` ones; their number for any other word."""
+    at = np.searchsorted(known, hashes)
+    return np.where(np.append(known, np.uint64(0))[at] == hashes, at, len(known))
 
 
-def _word_slots(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return _slots(words(data, offsets)[0])
+def continuations(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted words, and the number of different words before each in ordinary and in toxic texts.
 
-
-def continuations(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Per class and slot, the number of different words before it; from (text, toxic) rows."""
+    ``labelled`` has rows (text, toxic). Numbers up to the discount count as 0, and words that
+    have no other number are left out.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = np.array(batch.column("toxic"), np.int64)
+            toxic = np.array(batch.column("toxic"), np.uint64)
             for row, data, offsets in pieces(batch.column("text")):
                 hashes, ranges = words(data, offsets)
-                label = np.repeat(toxic[row : row + len(offsets) - 1], np.diff(ranges))
-                before = np.zeros(len(hashes), np.int64)
-                before[1:] = (hashes[:-1] & np.uint64(0x3FFFFFFF)).astype(np.int64)
+                before = np.zeros(len(hashes), np.uint64)
+                before[1:] = hashes[:-1]
                 before[ranges[:-1][np.diff(ranges) > 0]] = 0
-                keys = np.unique((label << 50) | (_slots(hashes) << 30) | before)
-                yield pa.RecordBatch.from_arrays([pa.array(keys)], ["pair"])
+                # The last bit holds the class.
+                before = (before & ~np.uint64(1)) | np.repeat(toxic[row : row + len(offsets) - 1], np.diff(ranges))
+                once = np.unique(mixed(hashes + mixed(before)), return_index=True)[1]
+                columns = [pa.array(x[once].view(np.int64)) for x in (hashes, before)]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "before"])
+
+    found = labelled.mapInArrow(pairs, "word long, before long").distinct()
+    toxic = F.col("before").bitwiseAND(F.lit(1))
+    counts = found.groupBy("word").agg(F.sum(1 - toxic).alias("ordinary"), F.sum(toxic).alias("toxic"))
+    rows = counts.where(F.greatest("ordinary", "toxic") > DISCOUNT).toArrow()
+    known = rows["word"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    ordinary, toxic = (rows[name].to_numpy()[order] for name in ("ordinary", "toxic"))
+    return known[order], np.where(ordinary > DISCOUNT, ordinary, 0), np.where(toxic > DISCOUNT, toxic, 0)
+
+
+def corpus_counts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """How often each known word is found in all documents, and last the number of all other words."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _places(shared.value, words(data, offsets)[0])
 
-    found = labelled.mapInArrow(pairs, "pair long").distinct()
-    counts = found.groupBy(F.shiftright("pair", 30).alias("word")).agg(F.count("*").alias("n")).where(F.col("n") > DISCOUNT)
-    rows = counts.toArrow()
-    table = np.zeros(2 << BITS)
-    table[rows["word"].to_numpy()] = rows["n"].to_numpy()
-    return table[: 1 << BITS], table[1 << BITS :]
+    bits = max(SLICES.bit_length() - 1, len(known).bit_length())
+    return slot_counts(docs, places, bits)[: len(known) + 1]
 
 
 def word_evidence(shared: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per slot, the log-likelihood of a word in toxic texts less that in ordinary ones."""
-    backoff = (shared + 1) / (shared.sum() + len(shared))
+    """Per known word, its log-likelihood in toxic texts less that in ordinary ones; last, 0 for all others."""
+    backoff = (shared[:-1] + 1) / (shared.sum() + len(shared))
     odds = []
     for counts in (toxic, ordinary):
         own = np.maximum(counts - DISCOUNT, 0)
         odds.append(np.log((1 - SHARED) * own / max(own.sum(), 1) + SHARED * backoff))
     evidence = odds[0] - odds[1]
-    evidence[(toxic <= DISCOUNT) & (ordinary <= DISCOUNT)] = 0
-    return (np.sign(evidence) * np.maximum(np.abs(evidence) - CHANCE, 0)).astype(np.float32)
+    return np.append(np.sign(evidence) * np.maximum(np.abs(evidence) - CHANCE, 0), 0).astype(np.float32)
 
 
-def _strongest(evidence: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _strongest(known: np.ndarray, evidence: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Highest mean evidence of a passage in each text; 0 without words."""
     hashes, ranges = words(data, offsets)
     out = np.zeros(len(offsets) - 1)
@@ -95,18 +112,18 @@ def _strongest(evidence: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> n
     number = -(-lengths[full] // PASSAGE)
     first = np.concatenate([[0], np.cumsum(number)])
     starts = np.repeat(ranges[full], number) + PASSAGE * (np.arange(first[-1]) - np.repeat(first[:-1], number))
-    sums = np.add.reduceat(evidence[_slots(hashes)], starts, dtype=np.float64)
+    sums = np.add.reduceat(evidence[_places(known, hashes)], starts, dtype=np.float64)
     out[full] = np.maximum.reduceat(sums / PASSAGE, first[:-1])
     return out
 
 
-def strongest(docs: DataFrame, evidence: np.ndarray, keep: tuple[str, ...], text: str = "text") -> DataFrame:
+def strongest(docs: DataFrame, known: np.ndarray, evidence: np.ndarray, keep: tuple[str, ...], text: str = "text") -> DataFrame:
     """Columns ``keep`` with ``evidence``, that of the most toxic passage of the whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(evidence)
+    shared = docs.sparkSession.sparkContext.broadcast((known, evidence))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_strongest(shared.value, data, offsets) for _, data, offsets in pieces(batch.column("_text"))]
+            found = [_strongest(*shared.value, data, offsets) for _, data, offsets in pieces(batch.column("_text"))]
             column = pa.array(np.concatenate([*found, np.zeros(0)]))
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in keep] + [column], [*keep, "evidence"])
 
@@ -129,7 +146,7 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) ->
     return float(slope), float(offset)
 
 
-def train(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, float, float] | None:
+def train(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float, float] | None:
     """Fit to ``labelled`` (key, text, toxic) with backoff from all ``docs``; None if a class is missing."""
     rows = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -138,21 +155,22 @@ def train(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, float, floa
     share = F.create_map(*[F.lit(x) for t, n in size.items() for x in (t, min(1.0, LABELLED_TEXTS / n))])
     chosen = F.pmod(F.xxhash64(F.lit("toxicity"), "key"), F.lit(1 << 30)) < share[F.col("toxic").cast("int")] * (1 << 30)
     rows = rows.where(chosen).select("text", F.col("toxic").cast("long").alias("toxic"))
-    evidence = word_evidence(slot_counts(docs, _word_slots, BITS), *continuations(rows))
-    found = strongest(rows, evidence, ("toxic",))
+    known, *counts = continuations(rows)
+    evidence = word_evidence(corpus_counts(docs, known), *counts)
+    found = strongest(rows, known, evidence, ("toxic",))
     low, high = -2.0, 8.0
     bin_of = F.floor((F.greatest(F.lit(low), F.least(F.lit(high), "evidence")) - low) / (high - low) * BINS)
     bins = found.groupBy(bin_of.alias("bin")).agg(
         F.sum("toxic").alias("toxic"), F.count("*").alias("n"), F.avg("evidence").alias("evidence")
     ).toArrow()
     toxic = bins["toxic"].to_numpy().astype(float)
-    return evidence, *fit_curve(bins["evidence"].to_numpy(), toxic, bins["n"].to_numpy() - toxic)
+    return known, evidence, *fit_curve(bins["evidence"].to_numpy(), toxic, bins["n"].to_numpy() - toxic)
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, float, float] | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float, float] | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Columns ``keep`` with ``score``, from 0 to 1, of every whole text."""
     if model is None:
         return docs.select(*keep, F.lit(0.0).alias("score"))
-    evidence, slope, offset = model
-    found = strongest(docs, evidence, keep)
+    known, evidence, slope, offset = model
+    found = strongest(docs, known, evidence, keep)
     return found.select(*keep, (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"))
