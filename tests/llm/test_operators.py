@@ -152,6 +152,16 @@ def test_rare_words_never_pass_for_insults(spark):
     assert len({r.score for r in toxicity.score(rare, model).collect()}) == 1
 
 
+def test_punctuation_does_not_hide_insults(spark):
+    # Made-up texts.
+    rows = [(i, " ".join(f"{_text(1)} {'vile' if i % 2 else 'kind'}" for _ in range(6)), i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "key long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    tests = ["vile " * 6, "«vile!!» " * 6, "🤬vile…🤬 *** " * 6, "¿(VILE)！### " * 6]
+    scores = {r.score for r in toxicity.score(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model).collect()}
+    assert len(scores) == 1 and scores.pop() > 0.5
+
+
 def test_quality_measurements(docs, empty):
     for row in quality.ledger(docs).collect():
         words = WORDS.findall(row.text or "")

@@ -11,7 +11,8 @@ divided by the passage's length, is compared between passages; the highest decid
 few insults in a long text are not averaged away. A logistic curve fitted to the labelled texts
 turns it into a score.
 
-Words are told apart by 64-bit hash. The model holds the words that follow enough others in the
+Punctuation and symbols around a word don't belong to it: an insult with exclamation marks is the
+same insult. Words are told apart by 64-bit hash. The model holds the words that follow enough others in the
 labelled texts, and only these are counted in the corpus: its size is bounded by the labelled
 texts that are learned from, and no other word can pass for one of its words.
 
@@ -59,7 +60,7 @@ def continuations(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarr
         for batch in batches:
             toxic = np.array(batch.column("toxic"), np.uint64)
             for row, data, offsets in pieces(batch.column("text")):
-                hashes, ranges = words(data, offsets)
+                hashes, ranges = words(data, offsets, trim=True)
                 before = np.zeros(len(hashes), np.uint64)
                 before[1:] = hashes[:-1]
                 before[ranges[:-1][np.diff(ranges) > 0]] = 0
@@ -84,7 +85,7 @@ def corpus_counts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return _places(shared.value, words(data, offsets)[0])
+        return _places(shared.value, words(data, offsets, trim=True)[0])
 
     bits = max(SLICES.bit_length() - 1, len(known).bit_length())
     return slot_counts(docs, places, bits)[: len(known) + 1]
@@ -103,7 +104,7 @@ def word_evidence(shared: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -
 
 def _strongest(known: np.ndarray, evidence: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Highest mean evidence of a passage in each text; 0 without words."""
-    hashes, ranges = words(data, offsets)
+    hashes, ranges = words(data, offsets, trim=True)
     out = np.zeros(len(offsets) - 1)
     lengths = np.diff(ranges)
     full = np.flatnonzero(lengths)

@@ -17,6 +17,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # A fixed random 64-bit value for every byte.
@@ -76,8 +77,30 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((prefix[ends] - prefix[starts]) * powers(len(prefix))[1][starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all rows, A-Z lower-cased, and each row's range among them."""
+def marks(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to white space, punctuation or symbols, emoji included."""
+    found = IS_MARK[data]
+    one, two, three = (np.append(data[k:], np.zeros(min(k, len(data)), np.uint8)) for k in (1, 2, 3))
+    # U+00A0 to U+00BF but for the letters ª, µ and º; U+2000 to U+2BFF; U+3000 to U+303F; U+FE00 to U+FE6F.
+    latin = (data == 0xC2) & (one >= 0xA0) & ~np.isin(one, (0xAA, 0xB5, 0xBA))
+    general = (data == 0xE2) & (one < 0xB0)
+    east = ((data == 0xE3) & (one == 0x80)) | ((data == 0xEF) & (one == 0xB8)) | ((data == 0xEF) & (one == 0xB9) & (two < 0xB0))
+    # The full-width forms of ASCII marks.
+    wide = (data == 0xEF) & (((one == 0xBC) & IS_MARK[(two - 0x60) & 0x7F]) | ((one == 0xBD) & (two < 0xA6) & IS_MARK[(two - 0x20) & 0x7F]))
+    emoji = (data == 0xF0) & (one == 0x9F) & (three >= 0x80)
+    for starts, length in ((latin, 2), (general | east | wide, 3), (emoji, 4)):
+        at = np.flatnonzero(starts)
+        for k in range(length):
+            found[np.minimum(at + k, len(data) - 1)] = True
+    return found
+
+
+def words(data: np.ndarray, offsets: np.ndarray, trim: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all rows, A-Z lower-cased, and each row's range among them.
+
+    With ``trim``, words lose the punctuation and symbols around them, and those made of nothing
+    else are left out.
+    """
     solid = ~IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = solid[1:] != solid[:-1]
@@ -85,5 +108,10 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     cuts = np.flatnonzero(edge)
     inside = solid[cuts[:-1]] if len(data) else np.zeros(0, bool)
     starts, ends = cuts[:-1][inside], cuts[1:][inside]
+    if trim:
+        letters = np.flatnonzero(~marks(data))
+        first, last = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
+        some = first < last
+        starts, ends = letters[first[some]], letters[last[some] - 1] + 1
     hashes = span_hashes(prefix_hashes(LOWER[data]), starts, ends)
     return hashes, np.searchsorted(starts, offsets)
