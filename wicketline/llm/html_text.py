@@ -6,7 +6,8 @@ matching, so that the same part of the site's template has the same node on ever
 that recurs at one node on at least half of a host's pages (and on ``LEAST_PAGES`` or more) is
 part of the template; texts that vary are slots. Slots in regions whose markup says that they
 aren't the article (navigation, footers, adverts, forms and so on) are left out, and the rest
-is the page's content.
+is the page's content. A form or a class name doesn't hide the article itself or most of the
+page's text: some sites wrap whole pages in a form or in a block named after its sidebar.
 
 Texts per node are counted for all pages, with partial sums before the exchange, so a host with
 a third of all pages costs no single task more than others. Only template texts are joined back.
@@ -24,6 +25,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,7 +52,7 @@ BLOCKS_OVER_P = frozenset(
     "nav ol p pre section table ul".split()
 )
 SCOPES = frozenset("article aside body div footer form header html main nav section table td ul ol dl".split())
-NOT_TEXT = RAW | frozenset("head nav footer header aside form button select menu dialog object".split())
+NOT_TEXT = RAW | frozenset("head nav footer header aside button select menu dialog object".split())
 NOT_ARTICLE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|header|masthead|comments?|disqus|replies|respond|share|"
@@ -59,22 +61,64 @@ NOT_ARTICLE = re.compile(
 )
 
 
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    # Numbers of the forms and elements with boilerplate names around it, and of the articles.
+    regions: tuple[int, ...]
+    articles: tuple[int, ...]
+
+
+def _size(found: list[Block]) -> int:
+    return sum(len(b.text) for b in found)
+
+
+def _content(found: list[Block]) -> list[Block]:
+    """The blocks outside forms and named regions, and those in regions that hold the page's article.
+
+    A region is opened if it has more text of its own than all that is seen so far, or the only
+    article of a page that shows none. One beside an article that is seen stays closed.
+    """
+    outside = [b for b in found if not b.regions]
+    single = len({b.articles[0] for b in found if b.articles}) == 1
+    opened: set[int] = set()
+    while True:
+        seen = [b for b in found if opened.issuperset(b.regions)]
+        shown = {b.articles[-1] for b in seen if b.articles}
+        closed: dict[tuple[int, ...], list[Block]] = {}
+        for b in found:
+            if not opened.issuperset(b.regions) and shown.issubset(b.articles):
+                closed.setdefault(b.regions, []).append(b)
+        best = max(closed.items(), key=lambda r: (single and any(b.articles for b in r[1]), _size(r[1])), default=None)
+        if best is None:
+            break
+        lone = single and not shown and any(b.articles for b in best[1])
+        if not lone and _size(best[1]) <= _size(seen):
+            break
+        opened.update(best[0])
+    inside = [b for b in seen if b.articles]
+    if not inside:
+        return seen
+    # An article found in a region doesn't replace a longer text outside of all regions.
+    both = not any(b.articles for b in outside) and _size(outside) > _size(inside)
+    return [b for b in seen if b.articles or (both and not b.regions)]
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Text blocks outside boilerplate regions with their label paths, in page order.
 
     If the page marks its article, only blocks inside it are given.
     """
-    found: list[tuple[tuple[str, ...], str, bool]] = []
-    # Open elements: (tag, label, hidden, in article)
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    found: list[Block] = []
+    # Open elements: (tag, label, regions around it or None if it is hidden, articles around it)
+    stack: list[tuple[str, str, tuple[int, ...] | None, tuple[int, ...]]] = [("", "", (), ())]
     text: list[str] = []
-    marked = False
 
     def flush() -> None:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
-        if joined and not stack[-1][2]:
-            found.append((tuple(e[1] for e in stack[1:] if e[0] not in INLINE), joined, stack[-1][3]))
+        if joined and stack[-1][2] is not None:
+            found.append(Block(tuple(e[1] for e in stack[1:] if e[0] not in INLINE), joined, stack[-1][2], stack[-1][3]))
 
     at, size = 0, len(html)
     while at < size:
@@ -114,18 +158,24 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if tag in VOID:
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(rest)) if rest else ""
-        hidden = stack[-1][2] or tag in NOT_TEXT or bool(names and tag not in ("html", "body", "article", "main") and NOT_ARTICLE.search(names))
-        article = stack[-1][3] or tag in ("article", "main")
-        marked |= article and not hidden
-        if hidden != stack[-1][2]:
+        regions, articles = stack[-1][2:]
+        if tag in NOT_TEXT:
+            regions = None
+        elif regions is not None and (
+            tag == "form" or (names and tag not in ("html", "body", "article", "main") and NOT_ARTICLE.search(names))
+        ):
+            regions = (*regions, at)
+        if tag in ("article", "main"):
+            articles = (*articles, at)
+        if regions != stack[-1][2]:
             flush()
         if tag in RAW and not rest.endswith("/"):
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
             at = end.end() if end else size
             continue
-        stack.append((tag, f"{tag}.{names}" if names else tag, hidden, article))
+        stack.append((tag, f"{tag}.{names}" if names else tag, regions, articles))
     flush()
-    return [(path, t) for path, t, inside in found if inside or not marked]
+    return [(b.path, b.text) for b in _content(found)]
 
 
 Outline = tuple[str, tuple["Outline", ...]]
