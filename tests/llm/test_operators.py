@@ -129,6 +129,14 @@ def test_exact_duplicates(docs, empty):
     assert exact_duplicates.find(empty).count() == 0
 
 
+def test_exact_copies_are_dropped_row_by_row(spark):
+    rows = [(1, "a"), (None, "a"), (None, "b"), (None, None), (2, "c"), (2, "a"), (3, "d"), (3, "d"), (3, "d "), (None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = [(None, None), (None, "b"), (1, "a"), (2, "c"), (3, "d ")]
+    assert sorted(map(tuple, exact_duplicates.drop_copies(docs).collect()), key=str) == sorted(want, key=str)
+    assert exact_duplicates.find(docs).where("kept").count() == len(want)
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>é</p>" * 300, 2: "<p>é</p>" * 300, 3: "short", 4: "short", 5: None}
     pages = spark.createDataFrame([(i, None, h) for i, h in html.items()], "page_id long, url string, html string")

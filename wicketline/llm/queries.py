@@ -61,7 +61,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = exact_duplicates.find(_read(spark, folder, "documents"))
     return found.select(
         F.col("key").alias("doc_id"), F.col("keep").alias("keep_id"), F.col("copies").alias("group_size"),
-        F.col("key").eqNullSafe(F.col("keep")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
+        "kept", F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
