@@ -59,6 +59,18 @@ def test_mix_follows_targets(docs, empty):
     assert mixing.plan(empty).count() == 0
 
 
+def test_small_sources_are_filled_past_a_long_document(spark):
+    # Made-up texts: one large source, and small ones whose words are mostly in one document.
+    rows = [(i, "w " * 3, "a") for i in range(2500)]
+    rows += [(10_000 * s + i, "w " * (400 if i == 0 else 1 + i % 9), f"b{s}") for s in range(1, 9) for i in range(60)]
+    plan = mixing.plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=4, share=0.7).collect()
+    for source in {r.source for r in plan}:
+        own = [r for r in plan if r.source == source]
+        room = own[0].target - sum(r.size * r.times for r in own)
+        whole = int(own[0].target // own[0].source_size)
+        assert room >= 0 and all(r.size > room for r in own if r.times == whole)
+
+
 def test_encoding_equals_the_library(docs):
     from tokenizers import Tokenizer
 

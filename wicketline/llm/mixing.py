@@ -9,7 +9,8 @@ documents by hash.
 
 Everything is derived from hashes of document keys and a seed, so reruns agree. No step sorts
 or sums a whole source in one task: the running sum goes over at most ``BLOCKS`` blocks per
-source, and the block at the edge is refined the same way until few documents are left.
+source, and the block at the edge is refined the same way until few documents are left. From
+there to the end of the source, every document that still fits is taken.
 
 Defined results for odd input: a null or empty text has size 0 and adds no words; a null
 source is a source of its own, ranked last; repeated rows of one key are taken together; a
@@ -74,8 +75,8 @@ def edges(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """Where each source's last, partial pass ends.
 
     Adds ``passes`` (whole passes), ``edge`` and ``bits`` (blocks below ``edge``, read from the
-    first ``bits`` bits of the place, are taken whole) and ``room`` (words left for the block
-    at the edge). Each round splits the edge block into ``BLOCKS`` smaller ones.
+    first ``bits`` bits of the place, are taken whole) and ``room`` (words left for the documents
+    from the edge on). Each round splits the edge block into ``BLOCKS`` smaller ones.
     """
     size = F.greatest(F.col("source_size"), F.lit(1))
     found = (
@@ -116,12 +117,16 @@ def edges(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def fill_edges(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Keys taken from each source's edge block: in permuted order, each that still fits."""
-    inside = docs.join(found.select(F.col("source").alias("s"), "no", "edge", "room", "bits"), F.col("source").eqNullSafe(F.col("s")))
-    inside = inside.where(_edge_block() == F.col("edge"))
-    one_key = inside.groupBy("no", "room", "place", "key").agg(F.sum("size").alias("size"))
-    listed = one_key.groupBy("no", "room").agg(F.sort_array(F.collect_list(F.struct("place", "key", "size"))).alias("docs"))
-    start = F.struct(F.col("room").cast("double").alias("room"), F.filter("docs", lambda d: F.lit(False)).alias("taken"))
+    """Keys taken from each source's edge on: in permuted order up to its end, each that still fits.
+
+    Each round lists the next ``EDGE_DOCS`` documents of a source that fit into the room left,
+    and goes on behind them until a source has no more.
+    """
+    start = F.expr(f"shiftleft(edge, {ORDER_BITS} - bits)") - 1
+    at = stored(found.select("no", F.col("room").cast("double").alias("room"), start.alias("last")), "mix-room")
+    sources = found.select(F.col("source").alias("s"), "no").join(at, "no")
+    behind = docs.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("s"))).where(F.col("place") > F.col("last"))
+    one_key = stored(behind.groupBy("no", "place", "key").agg(F.sum("size").alias("size")).where("size > 0"), "mix-behind-edges")
 
     def step(state: Column, doc: Column) -> Column:
         fits = doc["size"] <= state["room"]
@@ -130,8 +135,22 @@ def fill_edges(docs: DataFrame, found: DataFrame) -> DataFrame:
             F.when(fits, F.concat(state["taken"], F.array(doc))).otherwise(state["taken"]).alias("taken"),
         )
 
-    taken = F.aggregate("docs", start, step)["taken"]
-    return listed.select("no", F.explode(taken).alias("d")).select(F.col("no").alias("edge_no"), F.col("d.key").alias("edge_key"))
+    picked = None
+    while True:
+        fitting = one_key.join(F.broadcast(at), "no").where((F.col("place") > F.col("last")) & (F.col("size") <= F.col("room")))
+        # Documents at the same place have the same rank, so none is cut off from the others.
+        nearest = fitting.withColumn("rank", F.rank().over(Window.partitionBy("no").orderBy("place"))).where(F.col("rank") <= EDGE_DOCS)
+        listed = nearest.groupBy("no", "room").agg(F.sort_array(F.collect_list(F.struct("place", "key", "size"))).alias("docs"))
+        begin = F.struct(F.col("room"), F.filter("docs", lambda d: F.lit(False)).alias("taken"))
+        done = listed.select(
+            "no", F.aggregate("docs", begin, step).alias("end"), F.size("docs").alias("n"), F.element_at("docs", -1)["place"].alias("last")
+        )
+        done = stored(done, "mix-edge-rounds")
+        keys = done.select("no", F.explode("end.taken").alias("d")).select(F.col("no").alias("edge_no"), F.col("d.key").alias("edge_key"))
+        picked = keys if picked is None else picked.union(keys)
+        at = done.where(F.col("n") >= EDGE_DOCS).select("no", "end.room", "last")
+        if at.isEmpty():
+            return picked
 
 
 def _edge_block() -> Column:
