@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketline.llm import bpe, exact_duplicates, html_text, language, mixing, near_duplicates, quality, repeats, toxicity, warc
+from wicketline.llm import bpe, exact_duplicates, html_text, infill, language, mixing, near_duplicates, quality, repeats, toxicity, warc
 from wicketline.llm.storage import sized
 
 
@@ -113,3 +113,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return removed.select(
         F.col("key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, and what its output restores to."""
+    made = infill.transform(_read(spark, folder, "documents").select("doc_id", "text"))
+    output, form = F.col("infill.output"), F.col("infill.form")
+    return made.select(
+        "doc_id", F.col("infill.units").alias("n"), form.alias("form"), F.col("infill.prefix_units").alias("prefix_chars"),
+        F.col("infill.middle_units").alias("middle_chars"), F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infill.restore(output, form), 256).alias("restored_sha256"),
+    )
