@@ -10,7 +10,7 @@ import time
 from golden import golden
 
 from wicketline.sources import landing
-from wicketline.streaming import refresh
+from wicketline.streaming import increments, refresh
 
 
 def test_folder_refresh_loads_late_nested_and_gzipped_files(spark, work_dir):
@@ -31,7 +31,7 @@ def test_folder_refresh_loads_late_nested_and_gzipped_files(spark, work_dir):
 
     counts = {r.table_name: r.row_count for r in refresh.refresh(spark, land, root, listing=False).collect()}
     assert counts["raw"] == 3 and counts["match_fact"] == 3 and counts["team_dim"] == 3
-    teams = {r.team_name: r.team_id for r in spark.read.parquet(layout.path("team_dim")).collect()}
+    teams = {r.team_name: r.team_id for r in increments.read(spark, layout, "team_dim").collect()}
     assert teams == {"Alpha": 1, "Beta Isles": 2, "Gamma": 3}
 
     again = {r.table_name: r.row_count for r in refresh.refresh(spark, land, root, listing=False).collect()}

@@ -9,12 +9,12 @@ from golden import golden
 from listing import file_row, listing
 
 from wicketline.sources import landing
-from wicketline.streaming import refresh
+from wicketline.streaming import increments, refresh
 
 
 def _facts(spark, layout):
     return [
-        {r.match_id for r in spark.read.parquet(layout.path(t)).select("match_id").distinct().collect()}
+        {r.match_id for r in increments.read(spark, layout, t).select("match_id").distinct().collect()}
         for t in ("match_fact", "delivery_fact")
     ]
 
@@ -41,6 +41,6 @@ def test_an_overwritten_file_is_loaded_once_more(spark, work_dir):
         with open(path, "w") as f:
             json.dump(golden(match_type_number=number), f)
         refresh.refresh_every(spark, land, root, interval_seconds=0, runs=1, listing=False)
-    loaded = spark.read.parquet(layout.path("raw")).selectExpr("try_variant_get(info, '$.match_type_number', 'long') AS n")
+    loaded = increments.read(spark, layout, "raw").selectExpr("try_variant_get(info, '$.match_type_number', 'long') AS n")
     assert sorted(r.n for r in loaded.collect()) == [9200, 9201, 9202]
     assert _facts(spark, layout) == [{9200, 9201, 9202}] * 2

@@ -39,6 +39,9 @@ INNINGS_TYPE = (
     + ">>>>>"
 )
 
+# The same with every delivery left as it is.
+INNINGS_VALUES_TYPE = INNINGS_TYPE.replace(DELIVERY_TYPE, "variant")
+
 PLAYERS_TYPE = "map<string,array<string>>"
 
 

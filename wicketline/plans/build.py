@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +24,7 @@ log = logging.getLogger(__name__)
 
 # Folder of each stored table, by layer.
 LAYERS = {
-    "raw": "raw/match_raw_tbl",
-    "rejects": "raw/rejects",
+    "units": "raw/match_raw_tbl",
     "match_detail_clean": "clean/match_detail_clean",
     "player_clean": "clean/player_clean_tbl",
     "delivery_clean": "clean/delivery_clean_tbl",
@@ -39,7 +37,9 @@ LAYERS = {
     "match_fact": "consumption/match_fact",
     "delivery_fact": "consumption/delivery_fact",
 }
-BUILD_ORDER = tuple(LAYERS)
+# The raw table and its rejects are the two kinds of units of one stored table.
+UNITS = {"raw": documents.raw_rows, "rejects": documents.reject_rows}
+BUILD_ORDER = (*UNITS, *[t for t in LAYERS if t != "units"])
 DIMENSIONS = ("date_dim", "team_dim", "player_dim", "venue_dim", "match_type_dim", "referee_dim")
 
 
@@ -58,6 +58,8 @@ def write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
+    if table in UNITS:
+        return UNITS[table](spark.read.parquet(layout.path("units")))
     return spark.read.parquet(layout.path(table))
 
 
@@ -69,13 +71,8 @@ def run_side_by_side(*steps: Callable[[], None]) -> None:
 
 
 def load_raw(spark: SparkSession, files: DataFrame, layout: Layout) -> None:
-    """Parse every distinct landed file once; store accepted documents and rejects."""
-    units = documents.parse_units(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write(documents.raw_rows(units), layout.path("raw"))
-        write(documents.reject_rows(units), layout.path("rejects"))
-    finally:
-        units.unpersist()
+    """Read and parse every distinct landed file once, and store accepted and rejected units."""
+    write(documents.parse_units(files), layout.path("units"))
 
 
 def build_clean(spark: SparkSession, layout: Layout) -> None:

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json import (
+    DELIVERY_TYPE,
     INFO_TYPE,
     INNINGS_TYPE,
+    INNINGS_VALUES_TYPE,
     PLAYERS_TYPE,
     capitalize_first,
     integer_at,
@@ -205,6 +207,25 @@ def clean_deliveries_corrected(raw: DataFrame, with_teams: bool = False) -> Data
     )
 
 
+def delivery_values(raw: DataFrame, *header: Column) -> DataFrame:
+    """One row per delivery with everything it says, as JSON text whose keys are in order.
+
+    Equal texts mean equal deliveries, whatever order their keys were written in. The rows are
+    numbered as in :func:`clean_deliveries_corrected`, whose runs and wickets they carry.
+    """
+    innings = raw.select(
+        *header, F.posexplode(F.try_variant_get(F.col("innings"), "$", INNINGS_VALUES_TYPE)).alias("innings_index", "inn")
+    )
+    overs = innings.select("*", F.explode("inn.overs").alias("ov"))
+    balls = overs.select("*", F.posexplode("ov.deliveries").alias("delivery_index", "value"))
+    d = F.try_variant_get(F.col("value"), "$", DELIVERY_TYPE)
+    return balls.select(
+        *[c for c in innings.columns if c != "inn"], F.col("inn.team").alias("team_name"), (F.col("ov.over") + 1).alias("over"),
+        "delivery_index", F.to_json("value").alias("value"), d["runs"]["total"].alias("runs_total"),
+        F.coalesce(F.array_size(d["wickets"]), F.lit(0)).alias("wicket_count"),
+    )
+
+
 def header_fields(raw_info: Column) -> dict[str, Column]:
     """Header fields that per-delivery reports carry, read from the same document."""
     return {

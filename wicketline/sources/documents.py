@@ -27,6 +27,8 @@ LOADED = "loaded"
 REJECT_EMPTY = "empty"
 REJECT_PARSE = "parse"
 REJECT_SHAPE = "shape"
+# Bytes that an earlier load has read from the same path: listed, but not parsed again.
+KNOWN = "known"
 
 ROOTS_TYPE = "struct<meta:variant,info:variant,innings:variant>"
 
@@ -44,37 +46,47 @@ RAW_COLUMNS = (
 RAW_EXTRA_COLUMNS = ("stg_landed_ts",)
 
 
-def _one_value(text: F.Column) -> F.Column:
-    """The JSON value that a text consists of; NULL if it is none, or repeats an object key.
+def _wrapped(text: F.Column) -> F.Column:
+    """A text parsed as the first element of an array that ends with a number made from it.
 
-    try_parse_json stops after the first value, so the text is parsed as the first element of
-    an array that ends with a number made from it. The number comes out as the second and last
+    The JSON parser stops after the first value. The number comes out as the second and last
     element only if the text is one value and doesn't close the array early.
     """
-    guard = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), guard.cast("string"), F.lit("]")))
-    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == guard) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    guard = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), guard, F.lit("]")))
+
+
+def _unwrapped(text: F.Column, wrapped: F.Column) -> F.Column:
+    """The JSON value that a text consists of; NULL if it is none, or repeats an object key."""
+    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def _one_value(text: F.Column) -> F.Column:
+    return _unwrapped(text, _wrapped(text))
+
+
 def _is_json(text: F.Column) -> F.Column:
     """Whether a text is one value in JSON syntax, repeated object keys or not."""
     one_more, two_more = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in (",0]", ",0,0]"))
     return F.coalesce((one_more == 2) & (two_more == 3), F.lit(False))
 
 
-def _units(text: F.Column) -> F.Column:
-    """Array of (doc, kind) units of one file's text."""
-    whole = _one_value(text)
+def _no_document(kind: str) -> F.Column:
+    return F.array(F.struct(F.try_parse_json(F.lit(None).cast("string")).alias("doc"), F.lit(kind).alias("kind")))
+
+
+def _units(text: F.Column, whole: F.Column) -> F.Column:
+    """Array of (doc, kind) units of one file's text, given the value it consists of, if any."""
     elements = F.try_variant_get(whole, "$", "array<variant>")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     # Somewhere in these texts an object repeats a key; each element is judged by itself.
     apart = F.when(text.rlike(r"^\s*\["), F.from_json(text, "array<string>")).otherwise(F.array(text))
-    empty_unit = F.array(
-        F.struct(F.try_parse_json(F.lit(None).cast("string")).alias("doc"), F.lit(REJECT_EMPTY).alias("kind"))
-    )
     return (
-        F.when(~text.rlike(r"\S"), empty_unit)
+        F.when(text.isNull(), _no_document(KNOWN))
+        .when(~text.rlike(r"\S"), _no_document(REJECT_EMPTY))
         .when(
             whole.isNotNull(),
             F.transform(
@@ -95,26 +107,33 @@ def _units(text: F.Column) -> F.Column:
     )
 
 
-def parse_units(files: DataFrame, dedupe: bool = True) -> DataFrame:
+FILE = ("path", "hashkey", "modified_ts", "landed_ts", "length", "landings")
+
+
+def parse_units(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per unit of every distinct file, with its status and roots.
 
-    Columns: path, hashkey, modified_ts, landed_ts, length, position, status, meta, info,
-    innings. ``status`` is 'loaded' or a reject reason. A file holding an empty array has
-    one row with NULL position and status, so per-file reports still see it.
-    ``dedupe=False`` skips the (path, content) merge for listings known to be distinct.
+    Columns: path, hashkey, modified_ts, landed_ts, length, landings (every time these bytes landed
+    at this path), position, status, meta, info, innings. ``status`` is 'loaded' or a reject reason.
+    A file holding an empty array has one row with NULL position and status, so per-file reports
+    still see it. Files whose path and hashkey are in ``known`` have one row of status 'known'.
     """
-    distinct = distinct_files(files) if dedupe else files
-    with_text = distinct.select(
-        "path", "hashkey", "modified_ts", "landed_ts", "length",
-        file_text(F.col("path"), F.col("content")).alias("text"),
-    )
-    exploded = with_text.select(
-        "path", "hashkey", "modified_ts", "landed_ts", "length",
-        F.posexplode_outer(_units(F.col("text"))).alias("pos", "unit"),
+    distinct = distinct_files(files)
+    content = F.coalesce("content", F.lit(b""))
+    if known is not None:
+        distinct = distinct.join(known.select("path", "hashkey", F.lit(True).alias("seen")), ["path", "hashkey"], "left")
+        content = F.when(F.col("seen").isNull(), content)
+    # Stepwise columns, so that each text is decoded once and parsed once.
+    parsed_files = (
+        distinct.select(*FILE, file_text(F.col("path"), content).alias("text"))
+        .withColumn("wrapped", _wrapped(F.col("text")))
+        .withColumn("whole", _unwrapped(F.col("text"), F.col("wrapped")))
     )
+    exploded = parsed_files.select(*FILE, F.posexplode_outer(_units(F.col("text"), F.col("whole"))).alias("pos", "unit"))
     doc = F.col("unit.doc")
     kind = F.col("unit.kind")
-    roots = F.try_variant_get(doc, "$", ROOTS_TYPE)
+    exploded = exploded.withColumn("roots", F.try_variant_get(doc, "$", ROOTS_TYPE))
+    roots = F.col("roots")
     parsed = (kind == "whole") | doc.isNotNull()
     shaped = (
         roots.isNotNull()
@@ -124,14 +143,14 @@ def parse_units(files: DataFrame, dedupe: bool = True) -> DataFrame:
     )
     status = (
         F.when(kind.isNull(), F.lit(None).cast("string"))
-        .when(kind == REJECT_EMPTY, REJECT_EMPTY)
+        .when(kind.isin(REJECT_EMPTY, KNOWN), kind)
         .when(~parsed, REJECT_PARSE)
         .when(~shaped, REJECT_SHAPE)
         .otherwise(LOADED)
     )
     return exploded.select(
-        "path", "hashkey", "modified_ts", "landed_ts", "length",
-        F.when(kind == REJECT_EMPTY, F.lit(0)).otherwise(F.col("pos") + 1).cast("bigint").alias("position"),
+        *FILE,
+        F.when(kind.isin(REJECT_EMPTY, KNOWN), F.lit(0)).otherwise(F.col("pos") + 1).cast("bigint").alias("position"),
         status.alias("status"),
         F.when(parsed, roots.getField("meta")).alias("meta"),
         F.when(parsed, roots.getField("info")).alias("info"),
@@ -140,6 +159,11 @@ def parse_units(files: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def _carried(units: DataFrame) -> list[str]:
+    """The columns that a scheduled refresh adds to units, where there are any."""
+    return [c for c in ("load_window", "ingest_batch") if c in units.columns]
+
+
 def raw_rows(units: DataFrame) -> DataFrame:
     """Accepted documents as raw-table rows: the three roots plus file lineage."""
     return units.where(F.col("status") == LOADED).select(
@@ -151,18 +175,20 @@ def raw_rows(units: DataFrame) -> DataFrame:
         F.col("hashkey").alias("stg_file_hashkey"),
         F.col("modified_ts").alias("stg_modified_ts"),
         F.col("landed_ts").alias("stg_landed_ts"),
+        *_carried(units),
     )
 
 
 def reject_rows(units: DataFrame) -> DataFrame:
     """Rejected units with path, modification time, position and reason."""
-    return units.where(F.col("status") != LOADED).select(
+    return units.where(~F.col("status").isin(LOADED, KNOWN)).select(
         "path",
         "modified_ts",
         "position",
         F.col("status").alias("reason"),
         F.col("hashkey"),
         F.col("landed_ts"),
+        *_carried(units),
     )
 
 

@@ -89,11 +89,12 @@ def _merge_copies(files: DataFrame) -> DataFrame:
         F.min("landed_ts").alias("landed_ts"),
         F.max("length").alias("length"),
         F.any_value("content").alias("content"),
+        F.collect_set("landed_ts").alias("landings"),
     )
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """One row per distinct (path, content), with the bytes.
+    """One row per distinct (path, content), with the bytes and all times at which they landed.
 
     Copies of one file share their path and length, so a count over those two narrow
     columns finds the few candidates without reading any bytes. Files with a unique
@@ -106,7 +107,7 @@ def distinct_files(files: DataFrame) -> DataFrame:
         files.groupBy("path", "length").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("path", "length")
     )
     keys = sized_broadcast(shared)
-    single = hashed.join(keys, ["path", "length"], "left_anti")
+    single = hashed.join(keys, ["path", "length"], "left_anti").withColumn("landings", F.array("landed_ts"))
     repeated = _merge_copies(hashed.join(keys, ["path", "length"], "left_semi"))
     return single.select(*repeated.columns).unionByName(repeated)
 

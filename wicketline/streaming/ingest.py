@@ -1,28 +1,29 @@
 """Streams that keep raw and clean tables current.
 
-* The ingest stream reads a landing folder with Structured Streaming and loads each
-  distinct (path, content) once into the raw table. A ledger of loaded files makes a
-  re-uploaded identical file add nothing, while an overwrite with new bytes loads again.
-* Three change feeds read the raw folder as a file stream, each with its own checkpoint,
+* The ingest stream reads a landing folder and loads each distinct (path, content) once. The
+  loaded units themselves are the record of what was loaded: a re-uploaded identical file adds
+  nothing but a note that it came again, while an overwrite with new bytes loads again.
+* Three change feeds read the loaded units as a file stream, each with its own checkpoint,
   and append clean match, player and delivery rows.
 
-Every micro-batch is written with ``foreachBatch`` into a partition named after its batch
-id, replacing that partition. A batch that is re-run after a crash therefore rewrites the
-same rows instead of adding them twice, and the checkpoints make sure no input is skipped.
+Every batch is written into a folder of its own, replacing what an attempt that died may have
+left there. Readers see none of it before the refresh publishes it (see ``increments``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.lookup import sized_broadcast
 from ..plans import clean
 from ..plans.build import Layout
 from ..sources import documents, landing
+from .increments import BATCH, exists, published, upto, write_partition
 
 # Window length of the scheduled refresh, in seconds; windows are aligned to the clock.
 REFRESH_SECONDS = 300
@@ -30,11 +31,11 @@ REFRESH_SECONDS = 300
 BULK_BATCH = -1
 BULK_WINDOW = 0
 
-LEDGER = "raw/_loaded_files"
-RAW_SCHEMA = (
-    "meta variant, info variant, innings variant, stg_file_name string, stg_file_row_number bigint, "
-    "stg_file_hashkey string, stg_modified_ts timestamp, stg_landed_ts timestamp, load_window bigint, "
-    "ingest_batch int"
+# Units as the change feeds read them. ``stream_batch`` is the ingest stream's own batch number.
+UNIT_SCHEMA = (
+    "path string, hashkey string, modified_ts timestamp, landed_ts timestamp, length bigint, landings array<timestamp>, "
+    "position bigint, status string, meta variant, info variant, innings variant, parsed boolean, load_window bigint, "
+    "stream_batch bigint, ingest_batch int"
 )
 # A landed file older than this relative to the newest file is still loaded.
 MAX_FILE_AGE = "36500d"
@@ -51,70 +52,78 @@ def load_window(landed_ts: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(landed_ts) / REFRESH_SECONDS).cast("bigint")
 
 
-def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
-    """Replace one partition of a table with ``df``.
+def last_loaded(spark: SparkSession, layout: Layout) -> int:
+    """The last batch that was written whole, published or not; below the bulk load's if there is none.
 
-    Written straight into the ``column=value`` folder: readers of the table discover the
-    column from the folder name, and no write-side sort by partition column is needed.
+    Batches are numbered without gaps from the last published increment on.
     """
-    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    done = published(spark, layout)
+    number = BULK_BATCH - 1 if done is None else done
+    while exists(spark, f"{layout.path('units')}/{BATCH}={number + 1}/_SUCCESS"):
+        number += 1
+    return number
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def load_files(
+    spark: SparkSession, files: DataFrame, layout: Layout, batch: int, bulk: bool = False, stream_batch: int | None = None
+) -> None:
+    """Load landed files as batch ``batch``: each is read and parsed once, and written once.
 
+    Rows of the bulk load get window 0; later rows the window they landed in. Bytes that were
+    loaded from the same path before are listed again, with their new times, but not parsed.
+    """
+    before = upto(spark, layout, "units", batch - 1)
+    known = None
+    if before is not None:
+        paths = sized_broadcast(files.select("path").distinct())
+        known = sized_broadcast(before.select("path", "hashkey").join(paths, "path", "left_semi").distinct())
+    window = F.lit(BULK_WINDOW).cast("bigint") if bulk else load_window(F.col("landed_ts"))
+    units = documents.parse_units(files, known).withColumns(
+        {"load_window": window, "stream_batch": F.lit(stream_batch).cast("bigint")}
+    )
+    write_partition(units, layout.path("units"), BATCH, batch)
 
-def load_files(spark: SparkSession, files: DataFrame, layout: Layout, batch: int, bulk: bool = False) -> None:
-    """Load a batch of landed files into raw, rejects and the ledger, as batch ``batch``.
 
-    Files already in the ledger from earlier batches are skipped, so the batch can be
-    re-run. Rows of the bulk load get window 0; later rows the window they landed in.
-    """
-    distinct = landing.distinct_files(files)
-    listed = distinct.select("path", "hashkey", "landed_ts", "modified_ts", "length")
-    ledger_path = layout.path(LEDGER)
-    if _table_exists(spark, ledger_path):
-        seen = spark.read.parquet(ledger_path).where(F.col("ingest_batch") != batch).select("path", "hashkey")
-        distinct = distinct.join(seen, ["path", "hashkey"], "left_anti")
-    # Parsed once, written three times: raw rows, rejects, and the ledger of loaded files.
-    units = documents.parse_units(distinct, dedupe=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        window = F.lit(BULK_WINDOW).cast("bigint") if bulk else load_window(F.col("stg_landed_ts"))
-        raw = documents.raw_rows(units).withColumn("load_window", window)
-        write_partition(raw, layout.path("raw"), "ingest_batch", batch)
-        write_partition(documents.reject_rows(units), layout.path("rejects"), "ingest_batch", batch)
-        # Files whose bytes were loaded before are listed again, with their new times.
-        write_partition(listed, ledger_path, "ingest_batch", batch)
-    finally:
-        units.unpersist()
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Open the named files on the executor that needs them, one at a time."""
+    from pyarrow import fs
+
+    for batch in batches:
+        for row in range(batch.num_rows):
+            one = batch.slice(row, 1)
+            scheme, _, rest = one.column(0)[0].as_py().partition(":")
+            if scheme == "file":
+                system, path = fs.LocalFileSystem(), "/" + rest.lstrip("/")
+            else:
+                # Spark's name for S3 storage is s3a. The host or bucket ends at the first slash.
+                host, _, inner = rest.lstrip("/").partition("/")
+                system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+                path = f"{root.rstrip('/')}/{inner}"
+            with system.open_input_stream(path, compression=None) as file:
+                content = pa.array([file.read()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*one.columns, content], [*one.schema.names, "content"])
 
 
 def load_folder(spark: SparkSession, landing_path: str, layout: Layout) -> None:
     """Load the files of a folder that are new, or have another time or length than before.
 
-    A file stream knows files by path only and would pass over an overwritten one. Listing the
-    folder reads no contents; only files that differ from the ledger are opened.
+    The stream's position is the table of loaded units: path, time and length. (Spark's own file
+    stream knows files by path only and would pass over an overwritten one.) Listing the folder
+    reads no contents, and the files that differ are opened by the executors, whatever they are
+    called; their names never reach the driver's memory as a list.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     files = reader.load(landing_path).select("path", F.col("modificationTime").alias("modified_ts"), "length")
-    batch = 0
-    ledger_path = layout.path(LEDGER)
-    if _table_exists(spark, ledger_path):
-        ledger = spark.read.parquet(ledger_path)
-        files = files.join(ledger.select("path", "modified_ts", "length"), ["path", "modified_ts", "length"], "left_anti")
-        batch = max(0, (ledger.agg(F.max("ingest_batch")).first()[0] or 0) + 1)
-    paths = [row.path for row in files.select("path").collect()]
-    if not paths:
+    last = last_loaded(spark, layout)
+    before = upto(spark, layout, "units", last)
+    if before is not None:
+        files = files.join(before.select("path", "modified_ts", "length"), ["path", "modified_ts", "length"], "left_anti")
+    if files.isEmpty():
         return
-    landed = reader.load(paths).select(
-        "path", F.col("modificationTime").alias("modified_ts"),
-        # A late file keeps its old modification time; it lands when first seen.
-        F.lit(datetime.now(timezone.utc)).alias("landed_ts"), "length", "content",
-    )
-    load_files(spark, landed, layout, batch)
+    # A late file keeps its old modification time; it lands when first seen.
+    named = files.select("path", "modified_ts", F.lit(datetime.now(timezone.utc)).alias("landed_ts"), "length")
+    spread = named.repartition(spark.sparkContext.defaultParallelism)
+    load_files(spark, spread.mapInArrow(_read_contents, landing.FILE_SCHEMA), layout, last + 1)
 
 
 def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing: bool = True) -> None:
@@ -127,6 +136,14 @@ def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing:
     if not listing:
         load_folder(spark, landing_path, layout)
         return
+
+    def load_batch(files: DataFrame, stream_batch: int) -> None:
+        # A batch that was loaded whole, but not noted by the stream before it stopped, comes again.
+        last = last_loaded(spark, layout)
+        fresh = upto(spark, layout, "units", last, after=published(spark, layout))
+        if fresh is None or fresh.where(F.col("stream_batch") == int(stream_batch)).isEmpty():
+            load_files(spark, files, layout, last + 1, stream_batch=int(stream_batch))
+
     stream = (
         spark.readStream.schema(landing.FILE_SCHEMA)
         .option("maxFileAge", MAX_FILE_AGE)
@@ -134,7 +151,7 @@ def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing:
         .parquet(landing_path)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch: load_files(spark, df, layout, int(batch)))
+        stream.writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", layout.path("_progress/ingest"))
         .trigger(availableNow=True)
         .start()
@@ -143,22 +160,25 @@ def run_ingest(spark: SparkSession, landing_path: str, layout: Layout, listing:
 
 
 def run_clean_feeds(spark: SparkSession, layout: Layout) -> None:
-    """Append clean rows for raw rows not yet consumed, one feed per clean table.
+    """Append clean rows for loaded documents not yet consumed, one feed per clean table.
 
-    The three feeds are independent streaming queries with their own checkpoints; they
-    run side by side and the call returns when all have caught up.
+    The three feeds are independent streaming queries with their own checkpoints; they run side
+    by side and the call returns when all have caught up. Clean rows are stored by the ingest
+    batch of their document, so that readers find and publish them together.
     """
     queries = []
     for table, transform in CLEAN_FEEDS.items():
         target = layout.path(table)
 
-        def write_batch(df: DataFrame, batch: int, transform=transform, target=target) -> None:
-            write_partition(transform(df), target, "feed_batch", int(batch))
+        def write_batch(units: DataFrame, _: int, transform=transform, target=target) -> None:
+            # Usually one: a refresh loads one batch, and more only after an attempt that died.
+            for (batch,) in units.select(BATCH).distinct().collect():
+                write_partition(transform(documents.raw_rows(units.where(F.col(BATCH) == batch))), target, BATCH, batch)
 
         queries.append(
-            spark.readStream.schema(RAW_SCHEMA)
+            spark.readStream.schema(UNIT_SCHEMA)
             .option("maxFileAge", MAX_FILE_AGE)
-            .parquet(layout.path("raw"))
+            .parquet(layout.path("units"))
             .writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", layout.path(f"_progress/{table}"))
             .trigger(availableNow=True)
