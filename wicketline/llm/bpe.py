@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORD_END = "</w>"
@@ -224,40 +225,45 @@ def _with(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in docs.schema.fields if f.name != name] + [T.StructField(name, kind)])
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Columns named by number, as those that go to Python may not have dots in their names."""
+    return docs.select(*[F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(docs.columns)])
+
+
 def encode(docs: DataFrame, definition: str, text: str = "text", into: str = "ids") -> DataFrame:
     """Add the token ids of every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    schema = _with(docs, into, T.ArrayType(T.IntegerType(), False))
+    schema, given = _with(docs, into, T.ArrayType(T.IntegerType(), False)), docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_OUT):
                 part = batch.slice(start, ROWS_OUT)
-                ids = [coder.encode(t.as_py() or "") for t in part.column(text)]
+                ids = [coder.encode(t.as_py() or "") for t in part.column(given.index(text))]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
-                kept = [(n, part.column(n)) for n in part.schema.names if n != into]
+                kept = [(n, c) for n, c in zip(given, part.columns) if n != into]
                 yield pa.RecordBatch.from_arrays([c for _, c in kept] + [column], [n for n, _ in kept] + [into])
 
-    return docs.mapInArrow(run, schema)
+    return _numbered(docs).mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, definition: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the text that every list of token ids stands for; a null list gives an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    schema = _with(docs, into, T.StringType())
+    schema, given = _with(docs, into, T.StringType()), docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_OUT):
                 part = batch.slice(start, ROWS_OUT)
-                lists = part.column(ids)
+                lists = part.column(given.index(ids))
                 lengths = np.array(lists.value_lengths().fill_null(0), np.int64)
                 flat = np.array(lists.flatten(), np.int32)
                 column = coder.decode(flat, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)).cast(pa.string())
-                kept = [(n, part.column(n)) for n in part.schema.names if n != into]
+                kept = [(n, c) for n, c in zip(given, part.columns) if n != into]
                 yield pa.RecordBatch.from_arrays([c for _, c in kept] + [column], [n for n, _ in kept] + [into])
 
-    return docs.mapInArrow(run, schema)
+    return _numbered(docs).mapInArrow(run, schema)

@@ -81,7 +81,7 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     found = find(docs, key, text).where("copies > 1").groupBy("key", "digest")
     pairs = found.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
     pairs = stored(pairs.select(F.col("key").alias("_key"), F.col("digest").alias("_of"), "kept"), "dropped-copies")
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("_id"), _digest(text).alias("_digest"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(key).alias("_id"), _digest(text).alias("_digest"))
     same = F.col("_id").eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_of"))
     others = rows.join(pairs.drop("kept"), same, "left_anti").select("_row.*")
     repeated = pairs.where("kept").drop("kept")

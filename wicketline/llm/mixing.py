@@ -22,13 +22,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wicketline.llm.storage import stored
+from wicketline.llm.storage import sized, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BITS = 8
 BLOCKS = 1 << BITS
 ORDER_BITS = 56
-EDGE_DOCS = 2000
+# Spark cuts a ranking within each task before the exchange only up to this many rows.
+EDGE_DOCS = 1000
+
+
+def _place(key: str, seed: int) -> Column:
+    """A document's place in the permuted order of its source."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 64 - ORDER_BITS)
 
 
 def sizes(docs: DataFrame, key: str, text: str, source: str, seed: int) -> DataFrame:
@@ -37,7 +43,7 @@ def sizes(docs: DataFrame, key: str, text: str, source: str, seed: int) -> DataF
         F.col(key).alias("key"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 64 - ORDER_BITS).alias("place"),
+        _place(key, seed).alias("place"),
     )
 
 
@@ -218,46 +224,66 @@ def deal(found: DataFrame, shards: int, seed: int) -> DataFrame:
     return runs.select("no", F.flatten(F.transform("runs", lambda r: F.array_repeat(r["shard"], r["quota"]))).alias("shard_of"))
 
 
-def plan(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-    weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, shards: int = 64, seed: int = 1,
-) -> DataFrame:
-    """One row per document: key, source, size, source_size, target, times and shards.
-
-    ``times`` says how often the mix takes the document, and ``shards`` where each copy goes.
-    ``shards`` must be a power of two.
-    """
+def _drawn(
+    docs: DataFrame, key: str, text: str, source: str, weights: tuple[int, ...], share: float, most: int, shards: int, seed: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' sizes, and two small tables that say which of them the mix takes."""
     if shards < 1 or shards & (shards - 1):
         raise ValueError("shards must be a power of two")
     narrow = stored(sizes(docs, key, text, source, seed), "mix-sizes")
     found = edges(narrow, stored(targets(narrow, weights, share, most), "mix-targets"))
     picked = stored(fill_edges(narrow, found), "mix-edge-documents")
     per_source = stored(found.join(deal(found, shards, seed), "no").withColumnRenamed("source", "s"), "mix-shards")
-    placed = narrow.join(per_source, F.col("source").eqNullSafe(F.col("s")))
+    return narrow, per_source, picked
+
+
+def _placed(rows: DataFrame, per_source: DataFrame, picked: DataFrame) -> DataFrame:
+    """Add to rows with key, source, place and size > 0 how often they are taken, and to which shards."""
+    # A source's list of shards has up to BLOCKS entries for every pass.
+    listed = sized(per_source, rows=per_source.agg(F.sum(F.size("shard_of"))).first()[0] or 0)
+    placed = rows.join(listed, F.col("source").eqNullSafe(F.col("s")))
     placed = placed.join(
-        picked, (F.col("no") == F.col("edge_no")) & F.col("key").eqNullSafe(F.col("edge_key")), "left"
+        sized(picked), (F.col("no") == F.col("edge_no")) & F.col("key").eqNullSafe(F.col("edge_key")), "left"
     )
-    more = (F.col("size") > 0) & ((_edge_block() < F.col("edge")) | F.col("edge_no").isNotNull())
+    more = F.col("filled") & ((_edge_block() < F.col("edge")) | F.col("edge_no").isNotNull())
     times = F.col("passes") + F.when(more, 1).otherwise(0)
     block = F.shiftright("place", ORDER_BITS - BITS).cast("int")
-    return placed.withColumn("times", times).select(
-        "key", "source", "size", "source_size", "target", "times",
-        F.transform(F.array_repeat(F.lit(0), F.col("times")), lambda _, i: F.get("shard_of", i * BLOCKS + F.when(i < F.col("passes"), block).otherwise(block % _part_blocks()))).alias("shards"),
-    )
+
+    def shard(_: Column, i: Column) -> Column:
+        return F.get("shard_of", i * BLOCKS + F.when(i < F.col("passes"), block).otherwise(block % _part_blocks()))
+
+    return placed.withColumn("times", times).withColumn("shards", F.transform(F.array_repeat(F.lit(0), F.col("times")), shard))
 
 
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 1, **options) -> DataFrame:
+def plan(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+    weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, shards: int = 64, seed: int = 1,
+) -> DataFrame:
+    """One row per document: key, source, size, source_size, target, times and shards.
+
+    ``times`` says how often the mix takes the document, and ``shards`` where each copy goes.
+    ``shards`` must be a power of two.
+    """
+    narrow, per_source, picked = _drawn(docs, key, text, source, weights, share, most, shards, seed)
+    placed = _placed(narrow.withColumn("filled", F.col("size") > 0), per_source, picked)
+    return placed.select("key", "source", "size", "source_size", "target", "times", "shards")
+
+
+def mix(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+    weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, shards: int = 64, seed: int = 1,
+) -> DataFrame:
     """The mixed documents, all columns kept; a document taken twice comes twice.
 
-    Rows are gathered by shard and ordered by hash inside it. Repeated rows of one key in the
-    input are repeated in the mix as often as the key is taken.
+    Rows are gathered by shard and ordered by hash inside it. Which shards a document goes to
+    follows from its own hash and two small tables, so texts move once. Repeated rows of one key
+    in the input are repeated in the mix as often as the key is taken.
     """
-    taken = plan(docs, key, text, source, seed=seed, **options).where(F.col("times") > 0)
-    copies = stored(
-        taken.select("key", "shards").distinct().select(F.col("key").alias("_key"), F.posexplode("shards")), "mix-copies"
-    )
-    rows = docs.select(F.col(key).alias("_key"), F.struct(*docs.columns).alias("_row")).withColumnRenamed("_key", "_id")
-    mixed = rows.join(copies, F.col("_id").eqNullSafe(F.col("_key"))).select(
-        "_row", F.col("col").alias("_shard"), F.xxhash64(F.lit(seed + 1), "_id", "pos").alias("_order")
+    _, per_source, picked = _drawn(docs, key, text, source, weights, share, most, shards, seed)
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(key).alias("key"), F.col(source).alias("source"),
+        _place(key, seed).alias("place"), F.coalesce(F.col(text).rlike(WORD), F.lit(False)).alias("filled"),
     )
+    copies = _placed(rows, per_source, picked).select("_row", "key", F.posexplode("shards").alias("_pos", "_shard"))
+    mixed = copies.select("_row", "_shard", F.xxhash64(F.lit(seed + 1), "key", "_pos").alias("_order"))
     return mixed.repartition("_shard").sortWithinPartitions("_shard", "_order").select("_row.*")
