@@ -18,8 +18,11 @@ from wicketline.llm.storage import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a rule of the current quality policy."""
-    judged = quality.ledger(docs, into="_ledger")
-    return judged.where(quality.passes("v1", F.col("_ledger.failed"))).select(*docs.columns)
+    ledger = "ledger"
+    while ledger in docs.columns:
+        ledger += "_"
+    judged = quality.ledger(docs, into=ledger)
+    return judged.where(quality.passes("v1", F.col(f"{ledger}.failed"))).drop(ledger)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
