@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -65,21 +65,31 @@ class ForeignKey:
 
 
 def check_foreign_key(tables: dict[str, DataFrame], keys: list[ForeignKey]) -> DataFrame:
-    """One row per foreign key: child rows whose non-NULL value is missing from the parent."""
-    frames = []
-    for fk in keys:
-        child = tables[fk.child_table].select(F.col(fk.child_column).alias("v")).where(F.col("v").isNotNull())
-        parent = tables[fk.parent_table].select(F.col(fk.parent_column).alias("v")).distinct()
-        orphans = child.join(parent, "v", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        frames.append(
-            orphans.select(
-                F.lit(fk.child_table).alias("child_table"),
-                F.lit(fk.child_column).alias("child_column"),
-                F.lit(fk.parent_table).alias("parent_table"),
-                F.col("orphan_rows").cast("bigint"),
-            )
-        )
-    return _union(frames)
+    """One row per foreign key: child rows whose non-NULL value is missing from the parent.
+
+    Each child table is scanned once for all its keys and counted per value, so that a value with
+    many rows is one row when it is looked up. Keys are whole numbers.
+    """
+    parents = list(dict.fromkeys((fk.parent_table, fk.parent_column) for fk in keys))
+
+    def values(fks: list[tuple[int, int, str]]) -> Column:
+        parts = [F.struct(F.lit(no).alias("no"), F.lit(parent).alias("parent"), F.col(c).cast("bigint").alias("v")) for no, parent, c in fks]
+        return F.inline(F.array(*parts))
+
+    found = []
+    for table in dict.fromkeys(fk.child_table for fk in keys):
+        mine = [(i, parents.index((k.parent_table, k.parent_column)), k.child_column) for i, k in enumerate(keys) if k.child_table == table]
+        found.append(tables[table].select(values(mine)).where(F.col("v").isNotNull()))
+    counted = _union(found).groupBy("no", "parent", "v").agg(F.count(F.lit(1)).alias("n"))
+    known = _union([tables[t].select(F.lit(i).alias("parent"), F.col(c).cast("bigint").alias("v")) for i, (t, c) in enumerate(parents)])
+    orphans = counted.join(known.distinct(), ["parent", "v"], "left_anti").groupBy("no").agg(F.sum("n").alias("n"))
+    named = tables[keys[0].child_table].sparkSession.createDataFrame(
+        [(i, k.child_table, k.child_column, k.parent_table) for i, k in enumerate(keys)],
+        "no int, child_table string, child_column string, parent_table string",
+    )
+    return named.join(orphans, "no", "left").select(
+        "child_table", "child_column", "parent_table", F.coalesce("n", F.lit(0)).cast("bigint").alias("orphan_rows")
+    )
 
 
 @dataclass(frozen=True)
