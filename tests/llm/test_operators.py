@@ -93,14 +93,14 @@ def test_wrappers_do_not_hide_the_article(wrapper):
     story, aside = "<p>A story of some length.</p>", "<nav>Menu</nav><div class=sidebar><p>Other</div>"
     for article in (f"<article>{story}</article>", f"<main>{story}</main>", f"<div>{story}</div>"):
         page = "<body>" + wrapper.format(aside + article) + "<div class=comments><p>Nice</div></body>"
-        assert [text for _, text in html_text.blocks(page)] == ["A story of some length."]
+        assert [text for _, text in html_text.blocks(page)[1]] == ["A story of some length."]
 
 
 def test_regions_beside_the_article_stay_hidden():
     comments = "<div id=comments><article>A comment that is longer than the story</article></div>"
     teaser = "<div class=related><article>Teaser</article></div>"
-    assert [t for _, t in html_text.blocks(f"<main><article>Story</article>{comments}</main>{teaser}")] == ["Story"]
-    assert "A long story" in [t for _, t in html_text.blocks(f"<div>A long story</div>{teaser}")]
+    assert [t for _, t in html_text.blocks(f"<main><article>Story</article>{comments}</main>{teaser}")[1]] == ["Story"]
+    assert "A long story" in [t for _, t in html_text.blocks(f"<div>A long story</div>{teaser}")[1]]
 
 
 def _shingles(text: str | None) -> set:

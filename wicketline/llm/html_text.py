@@ -2,7 +2,8 @@
 
 A page's DOM tree is folded into an outline: siblings with the same label become one node. The
 outlines of a host's pages are aligned with that of one reference page by simple tree
-matching, so that the same part of the site's template has the same node on every page. A text
+matching, so that the same part of the site's template has the same node on every page. Numbers in
+class names and ids are left out of labels, as they tend to count articles or comments. A text
 that recurs at one node on at least half of a host's pages (and on ``LEAST_PAGES`` or more) is
 part of the template; texts that vary are slots. Slots in regions whose markup says that they
 aren't the article (navigation, footers, adverts, forms and so on) are left out, and the rest
@@ -13,7 +14,8 @@ Texts per node are counted for all pages, with partial sums before the exchange,
 a third of all pages costs no single task more than others. Only template texts are joined back.
 
 Defined results for odd input: a null or empty page has an empty text. Unclosed and cut-off
-markup is read as far as it goes. Pages without a host share one group. Repeated rows are
+markup is read as far as it goes, a stray quote in a tag is ignored, and elements may be nested to
+any depth. Pages without a host share one group. Repeated rows are
 counted as pages of their own. If all texts of a page are template texts, they are kept, as a
 host that serves one article under many addresses would otherwise lose it.
 """
@@ -22,7 +24,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -34,10 +37,16 @@ from pyspark.sql import functions as F
 from wicketline.llm.storage import sized, stored
 
 LEAST_PAGES = 5
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+# Only a quote after an equals sign opens a value that may hold a ">".
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)", re.S
+)
+NUMBER = re.compile(r"\d+")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
+# Only elements of other markup languages end at a slash in their start tag.
+FOREIGN = frozenset({"svg", "math"})
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -52,7 +61,7 @@ BLOCKS_OVER_P = frozenset(
     "nav ol p pre section table ul".split()
 )
 SCOPES = frozenset("article aside body div footer form header html main nav section table td ul ol dl".split())
-NOT_TEXT = RAW | frozenset("head nav footer header aside button select menu dialog object".split())
+NOT_TEXT = frozenset("head nav footer header aside button select menu dialog object".split())
 NOT_ARTICLE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|header|masthead|comments?|disqus|replies|respond|share|"
@@ -61,8 +70,13 @@ NOT_ARTICLE = re.compile(
 )
 
 
+# The nodes of a folded tree below its root, parents first: (number of the parent, label). The root
+# is number 0, the first node number 1.
+Outline = tuple[tuple[int, str], ...]
+
+
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    node: int
     text: str
     # Numbers of the forms and elements with boilerplate names around it, and of the articles.
     regions: tuple[int, ...]
@@ -104,21 +118,22 @@ def _content(found: list[Block]) -> list[Block]:
     return [b for b in seen if b.articles or (both and not b.regions)]
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks outside boilerplate regions with their label paths, in page order.
+def blocks(html: str) -> tuple[Outline, list[tuple[int, str]]]:
+    """Text blocks outside boilerplate regions with their nodes, in page order, and the nodes' outline.
 
     If the page marks its article, only blocks inside it are given.
     """
     found: list[Block] = []
-    # Open elements: (tag, label, regions around it or None if it is hidden, articles around it)
-    stack: list[tuple[str, str, tuple[int, ...] | None, tuple[int, ...]]] = [("", "", (), ())]
+    nodes: dict[tuple[int, str], int] = {}
+    # Open elements: (tag, node, regions around it or None if it is hidden, articles around it)
+    stack: list[tuple[str, int, tuple[int, ...] | None, tuple[int, ...]]] = [("", 0, (), ())]
     text: list[str] = []
 
     def flush() -> None:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined and stack[-1][2] is not None:
-            found.append(Block(tuple(e[1] for e in stack[1:] if e[0] not in INLINE), joined, stack[-1][2], stack[-1][3]))
+            found.append(Block(stack[-1][1], joined, stack[-1][2], stack[-1][3]))
 
     at, size = 0, len(html)
     while at < size:
@@ -133,6 +148,12 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in RAW:
+            # What shows nothing of its own doesn't part the text around it.
+            if not closing and not (tag in FOREIGN and rest.endswith("/")):
+                end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
+                at = end.end() if end else size
+            continue
         if tag not in INLINE:
             flush()
         elif tag == "br":
@@ -155,9 +176,9 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                     break
                 if stack[i][0] in SCOPES:
                     break
-        if tag in VOID:
+        if tag in VOID or (tag in FOREIGN and rest.endswith("/")):
             continue
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(rest)) if rest else ""
+        names = " ".join(" ".join(a or b or c for a, b, c in NAMES.findall(rest)).split()) if rest else ""
         regions, articles = stack[-1][2:]
         if tag in NOT_TEXT:
             regions = None
@@ -169,71 +190,95 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             articles = (*articles, at)
         if regions != stack[-1][2]:
             flush()
-        if tag in RAW and not rest.endswith("/"):
-            end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
-            at = end.end() if end else size
-            continue
-        stack.append((tag, f"{tag}.{names}" if names else tag, regions, articles))
+        node = stack[-1][1]
+        if tag not in INLINE:
+            node = nodes.setdefault((node, f"{tag}.{NUMBER.sub('', names)}" if names else tag), len(nodes) + 1)
+        stack.append((tag, node, regions, articles))
     flush()
-    return [(b.path, b.text) for b in _content(found)]
-
-
-Outline = tuple[str, tuple["Outline", ...]]
-
-
-def outline(paths: list[tuple[str, ...]]) -> Outline:
-    """The folded tree that holds the given label paths."""
-    root: dict = {}
-    for path in paths:
-        node = root
-        for label in path:
-            node = node.setdefault(label, {})
-
-    def frozen(label: str, node: dict) -> Outline:
-        return label, tuple(frozen(k, v) for k, v in node.items())
-
-    return frozen("", root)
-
-
-def align(page: Outline, reference: Outline) -> tuple[int, list[tuple[tuple[str, ...], tuple[str, ...]]]]:
-    """Simple tree matching: the most node pairs with equal labels that keep order and depth."""
-    if page[0] != reference[0]:
-        return 0, []
-    a, b = page[1], reference[1]
-    best = [[(0, [])] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, left in enumerate(a):
-        for j, right in enumerate(b):
-            score, pairs = align(left, right)
-            together = best[i][j][0] + score
-            best[i + 1][j + 1] = max(
-                (best[i][j + 1], best[i + 1][j], (together, best[i][j][1] + pairs)), key=lambda x: x[0]
-            )
-    score, pairs = best[-1][-1]
-    own = (page[0],) if page[0] else ()
-    return score + 1, [(own, own)] + [(own + p, own + r) for p, r in pairs]
-
-
-@lru_cache(maxsize=4096)
-def node_names(page: tuple, reference: tuple) -> dict[tuple[str, ...], str]:
-    """For each label path of a page, the name of its node in the host's wrapper."""
-    pairs = align(outline(list(page)), outline(list(reference)))[1]
-    return {p: "/".join(r) for p, r in pairs}
+    content = _content(found)
+    number, kept = outline(list(nodes), (b.node for b in content))
+    return kept, [(number[b.node], b.text) for b in content]
+
+
+def outline(nodes: list[tuple[int, str]], used: Iterable[int]) -> tuple[dict[int, int], Outline]:
+    """The part of a tree that leads to the used nodes, in the order of their use, and its new numbers."""
+    number, kept = {0: 0}, []
+    for node in used:
+        new = []
+        while node not in number:
+            new.append(node)
+            node = nodes[node - 1][0]
+        for node in reversed(new):
+            parent, label = nodes[node - 1]
+            kept.append((number[parent], label))
+            number[node] = len(kept)
+    return number, tuple(kept)
+
+
+def in_order(items: list[tuple[int, int]]) -> list[int]:
+    """Which of the items (place, weight) to keep so that places rise and the weights' sum is greatest."""
+    # The best sums so far by the place they end at: both rise.
+    places: list[int] = []
+    sums: list[int] = []
+    last: list[int] = []
+    before: list[int | None] = []
+    for i, (place, weight) in enumerate(items):
+        at = end = bisect_left(places, place)
+        before.append(last[at - 1] if at else None)
+        total = weight + (sums[at - 1] if at else 0)
+        while end < len(sums) and sums[end] <= total:
+            end += 1
+        places[at:end], sums[at:end], last[at:end] = [place], [total], [i]
+    chosen = []
+    at = last[-1] if last else None
+    while at is not None:
+        chosen.append(at)
+        at = before[at]
+    return chosen[::-1]
+
+
+def align(page: Outline, reference: Outline) -> list[int | None]:
+    """Simple tree matching: the most node pairs with equal labels that keep order and depth.
+
+    Gives the reference's node for every node of the page, the root first, or None. Labels of
+    siblings differ, so a node can only pair with the one that has the same labels above it.
+    """
+    numbers = {node: i for i, node in enumerate(reference, 1)}
+    twins: list[int | None] = [0]
+    children: list[list[int]] = [[] for _ in range(len(page) + 1)]
+    for i, (parent, label) in enumerate(page, 1):
+        twins.append(numbers.get((twins[parent], label)))
+        if twins[i] is not None:
+            children[parent].append(i)
+    pairs = [1] * len(twins)
+    kept = {0}
+    for i in range(len(page), -1, -1):
+        chosen = [children[i][k] for k in in_order([(twins[c], pairs[c]) for c in children[i]])]
+        pairs[i] += sum(pairs[c] for c in chosen)
+        kept.update(chosen)
+    for i, (parent, _) in enumerate(page, 1):
+        if i not in kept or twins[parent] is None:
+            twins[i] = None
+    return twins
 
 
 def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _paths(page_blocks: list[tuple[tuple[str, ...], str]]) -> tuple[tuple[str, ...], ...]:
-    return tuple(dict.fromkeys(path for path, _ in page_blocks))
+def _packed(page: Outline) -> str:
+    return "\x1e".join(f"{parent}\x1f{label}" for parent, label in page)
 
 
-def _packed(paths: tuple[tuple[str, ...], ...]) -> str:
-    return "\x1e".join("\x1f".join(p) for p in paths)
+def _unpacked(packed: str) -> Outline:
+    nodes = (node.split("\x1f") for node in packed.split("\x1e")) if packed else ()
+    return tuple((int(parent), label) for parent, label in nodes)
 
 
-def _unpacked(packed: str | None) -> tuple[tuple[str, ...], ...]:
-    return tuple(tuple(p.split("\x1f")) for p in packed.split("\x1e")) if packed else ()
+@lru_cache(maxsize=512)
+def wrapper_nodes(page: str, reference: str) -> list[int]:
+    """For each node of a packed outline, the number of its node in the host's wrapper, or -1."""
+    return [-1 if twin is None else twin for twin in align(_unpacked(page), _unpacked(reference))]
 
 
 def host(url: str = "url"):
@@ -242,17 +287,15 @@ def host(url: str = "url"):
 
 
 def parsed(pages: DataFrame, key: str = "page_id", html: str = "html", url: str = "url") -> DataFrame:
-    """One row per page with its blocks: their paths, and per block its path, digest and text."""
+    """One row per page with its blocks: their outline, and per block its node, digest and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outlines, nodes, digests, texts = [], [], [], []
             for value in batch.column("html"):
-                page = blocks(value.as_py() or "")
-                paths = _paths(page)
-                number = {path: i for i, path in enumerate(paths)}
-                outlines.append(_packed(paths))
-                nodes.append([number[path] for path, _ in page])
+                tree, page = blocks(value.as_py() or "")
+                outlines.append(_packed(tree))
+                nodes.append([node for node, _ in page])
                 digests.append([_digest(text) for _, text in page])
                 texts.append([text for _, text in page])
             yield pa.RecordBatch.from_arrays(
@@ -282,10 +325,8 @@ def _marks(batch: pa.RecordBatch) -> Iterator[list[int]]:
     """For each page, one number per block that stands for its wrapper node and its text."""
     columns = [batch.column(n) for n in ("outline", "reference", "nodes", "digests")]
     for page, reference, nodes, digests in zip(*[c.to_pylist() for c in columns]):
-        paths = _unpacked(page)
-        names = node_names(paths, _unpacked(reference))
-        salt = [_digest(names.get(path, "?")) for path in paths]
-        yield [salt[node] ^ digest for node, digest in zip(nodes, digests)]
+        places = wrapper_nodes(page, reference or "")
+        yield [places[node] ^ digest for node, digest in zip(nodes, digests)]
 
 
 def template_texts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
