@@ -10,8 +10,9 @@ The rest is verified once per pair on the whole texts.
 Documents with equal sets form a class and take part once. Within large groups of near
 duplicates, not every pair has to be compared to find the groups: in the first rounds, each
 shared shingle's documents are only compared with a few pivots, and groups found so far are
-merged. The last round compares all pairs that share a shingle and are still in different
-groups. So no link between groups is missed, and no group costs the square of its size.
+merged. Where all but one of a shingle's documents were pivots, all its pairs have been compared.
+The last round compares all pairs at the other shingles that are still in different groups. So no
+link between groups is missed, and no group costs the square of its size.
 
 Defined results for odd input: null and empty texts have no shingles and are linked with
 nothing; so are rows with a null key, whose component is null. Repeated rows belong to one
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketline.llm.components import components
@@ -243,20 +244,25 @@ def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
         if groups is not None:
             members = members.join(sized(groups.toDF("set", "merged")), "set", "left")
             members = members.withColumn("root", F.coalesce("merged", "root")).drop("merged")
-            # A shingle whose sets are all in one group has nothing left to find.
-            mixed_ones = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-            members = stored(members.join(mixed_ones.select("shingle"), "shingle"), "open-shingles")
-        lot = F.xxhash64(F.lit(round_no), "set")
-        pivot = members.groupBy("shingle", F.pmod(lot, F.lit(pivots or 1)).alias("share")).agg(
-            F.min(F.struct(lot, *MEMBER)).alias("p")
-        )
-        open_to = members.join(pivot.select("shingle", "p"), "shingle").where(F.col("root") != F.col("p.root"))
+        if round_no:
+            # Nothing is left to find where all sets are in one group, or where all pairs have met a pivot.
+            left = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+            left = left.where((F.col("low") != F.col("high")) & (F.col("n") > PIVOTS[round_no - 1] + 1))
+            members = stored(members.join(left.select("shingle"), "shingle"), "open-shingles")
+        drawn = members.withColumn("lot", F.xxhash64(F.lit(round_no), "set"))
+        place = F.row_number().over(Window.partitionBy("shingle").orderBy("lot", "set"))
+        pivot = drawn.withColumn("drawn", place).where(F.col("drawn") <= (pivots or 1))
+        pivot = pivot.select("shingle", F.struct("lot", *MEMBER).alias("p"))
+        open_to = drawn.join(pivot, "shingle").where(F.col("root") != F.col("p.root"))
         if pivots is None:
             # Of two groups at a shingle, at least one is not the pivot's: its members meet all others.
             others = members.select("shingle", *[F.col(c).alias(f"o_{c}") for c in MEMBER])
-            met = open_to.join(others, "shingle").where("root != o_root")
+            once = (F.col("o_root") == F.col("p.root")) | (F.col("set") < F.col("o_set"))
+            met = open_to.join(others, "shingle").where((F.col("root") != F.col("o_root")) & once)
         else:
-            met = open_to.select("*", *[F.col(f"p.{c}").alias(f"o_{c}") for c in MEMBER])
+            # Two pivots meet once.
+            later = open_to.where(F.struct("lot", "set") > F.struct("p.lot", "p.set"))
+            met = later.select("*", *[F.col(f"p.{c}").alias(f"o_{c}") for c in MEMBER])
         met = met.where(_may_link())
         pairs = met.select(F.least("set", "o_set").alias("a"), F.greatest("set", "o_set").alias("b")).distinct()
         if tested is not None:
