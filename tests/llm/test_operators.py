@@ -158,6 +158,13 @@ def test_archives_round_trip(spark):
         assert (row.record_type, row.refers_to) == (("revisit", "2") if row.key == "1" else ("response", None))
 
 
+def test_archives_keep_every_payload_of_a_repeated_key(spark):
+    copy, other = "copy " * 300, "other " * 300
+    pages = spark.createDataFrame([(1, None, copy), (1, None, other), (2, None, copy)], "page_id long, url string, html string")
+    found = {(r.key, r.payload_bytes, r.record_type, r.refers_to) for r in warc.round_trip(pages).collect()}
+    assert found == {("1", 1500, "revisit", "2"), ("1", 1800, "response", None), ("2", 1500, "response", None)}
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = language.train(docs.where("doc_id % 4 != 2"))

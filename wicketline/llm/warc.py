@@ -28,7 +28,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketline.llm.storage import sized, stored
@@ -44,13 +44,17 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _payload(html: str) -> Column:
+    return F.coalesce(F.col(html), F.lit("")).cast("binary")
+
+
 def revisits(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """(key, refers_to) of the pages whose payload is stored with a page of a larger key."""
-    payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
+    """(key, digest, refers_to) of the payloads that are stored with a page of a larger key."""
+    payload = _payload(html)
     digests = pages.select(F.col(key).alias("key"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     digests = stored(digests.where(F.col("size") >= LEAST_REVISIT_BYTES).drop("size"), "payload-digests")
     groups = digests.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(groups, "digest").where(F.col("key") != F.col("refers_to")).select("key", "refers_to").distinct()
+    return digests.join(groups, "digest").where(F.col("key") != F.col("refers_to")).select("key", "digest", "refers_to").distinct()
 
 
 def _record(key: str | None, url: str | None, html: str | None, refers_to: str | None, date: str) -> bytes:
@@ -73,11 +77,11 @@ def _record(key: str | None, url: str | None, html: str | None, refers_to: str |
 def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Write one record per page; returns the finished archives as a stored table (archive)."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    known = stored(revisits(pages, key, html).select(F.col("key").alias("k"), F.col("refers_to").cast("string")), "revisits")
+    known = stored(revisits(pages, key, html).withColumn("refers_to", F.col("refers_to").cast("string")), "revisits")
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
-    rows = rows.join(sized(known), F.col("key") == F.col("k"), "left").select(
-        F.col("key").cast("string").alias("key"), "url", "html", "refers_to"
-    )
+    # Pages that share a key but not a payload are told apart by the digest.
+    rows = rows.withColumn("digest", F.sha1(_payload("html"))).join(sized(known), ["key", "digest"], "left")
+    rows = rows.select(F.col("key").cast("string").alias("key"), "url", "html", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(folder)
