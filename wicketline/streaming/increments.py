@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.lookup import sized_broadcast
-from ..plans.build import UNITS, Layout
+from ..plans.build import UNITS, Layout, write
 
 # Loaded files and clean rows are stored by ingest batch, dimensions and facts by increment.
 BATCH, INCREMENT = "ingest_batch", "increment"
@@ -57,7 +57,7 @@ def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
     Written straight into the ``column=value`` folder: readers of the table discover the
     column from the folder name, and no write-side sort by partition column is needed.
     """
-    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    write(df.drop(column), f"{path}/{column}={value}")
 
 
 def upto(spark: SparkSession, layout: Layout, table: str, number: int | None, after: int | None = None) -> DataFrame | None:
