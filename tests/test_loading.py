@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
+
 import brute
+import pyarrow as pa
 import pytest
 from golden import golden
 from listing import file_row, listing
+from pyspark.sql import functions as F
 
+from wicketline.functions.json import is_array, is_object
 from wicketline.sources import documents, landing
 
 
@@ -115,3 +120,19 @@ def test_scan_documents_and_document_meta(spark, data_dir):
     }
     got = {(r.stg_file_name, r.stg_file_row_number): (r.created, r.revision) for r in jobs.document_meta(spark, folder).collect()}
     assert got == want
+
+
+def test_unpacked_files_leave_python_in_pieces():
+    large = gzip.compress(b" " * landing.MAX_UNPACKED_BYTES)
+    batch = (pa.array([True, True, False, True]), pa.array([large, large, b"{}", b"no gzip"]))
+    pieces = [piece.to_pylist() for piece in landing.gunzip.func(iter([batch]))]
+    assert [[row and len(row) for row in piece] for piece in pieces] == [
+        [landing.MAX_UNPACKED_BYTES], [landing.MAX_UNPACKED_BYTES], [None, len(b"no gzip")]
+    ]
+
+
+def test_the_kind_of_a_value_is_told_whatever_it_holds(spark):
+    texts = ['{"a": {"b": [1]}, "c": null}', "{}", '[{"a": 1}, "x", null]', "[]", '"text"', "1", "true", "null"]
+    values = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.parse_json("t").alias("v"))
+    got = {r.t: (r.o, r.a) for r in values.select("t", is_object(F.col("v")).alias("o"), is_array(F.col("v")).alias("a")).collect()}
+    assert got == {t: (t[0] == "{", t[0] == "[") for t in texts}
