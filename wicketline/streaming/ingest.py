@@ -31,12 +31,6 @@ REFRESH_SECONDS = 300
 BULK_BATCH = -1
 BULK_WINDOW = 0
 
-# Units as the change feeds read them. ``stream_batch`` is the ingest stream's own batch number.
-UNIT_SCHEMA = (
-    "path string, hashkey string, modified_ts timestamp, landed_ts timestamp, length bigint, landings array<timestamp>, "
-    "position bigint, status string, meta variant, info variant, innings variant, parsed boolean, load_window bigint, "
-    "stream_batch bigint, ingest_batch int"
-)
 # A landed file older than this relative to the newest file is still loaded.
 MAX_FILE_AGE = "36500d"
 
@@ -165,18 +159,22 @@ def run_clean_feeds(spark: SparkSession, layout: Layout) -> None:
     The three feeds are independent streaming queries with their own checkpoints; they run side
     by side and the call returns when all have caught up. Clean rows are stored by the ingest
     batch of their document, so that readers find and publish them together.
+
+    A feed only learns from its stream which batches are new. It reads their rows from the stored
+    table, where Spark leaves out the columns that the clean table does not need.
     """
     queries = []
     for table, transform in CLEAN_FEEDS.items():
         target = layout.path(table)
 
-        def write_batch(units: DataFrame, _: int, transform=transform, target=target) -> None:
+        def write_batch(loaded: DataFrame, _: int, transform=transform, target=target) -> None:
             # Usually one: a refresh loads one batch, and more only after an attempt that died.
-            for (batch,) in units.select(BATCH).distinct().collect():
-                write_partition(transform(documents.raw_rows(units.where(F.col(BATCH) == batch))), target, BATCH, batch)
+            for (batch,) in loaded.distinct().collect():
+                raw = upto(loaded.sparkSession, layout, "raw", batch, after=batch - 1)
+                write_partition(transform(raw), target, BATCH, batch)
 
         queries.append(
-            spark.readStream.schema(UNIT_SCHEMA)
+            spark.readStream.schema(f"{BATCH} int")
             .option("maxFileAge", MAX_FILE_AGE)
             .parquet(layout.path("units"))
             .writeStream.foreachBatch(write_batch)
