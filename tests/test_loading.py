@@ -131,6 +131,17 @@ def test_unpacked_files_leave_python_in_pieces():
     ]
 
 
+def test_only_compressed_files_pass_through_python(spark, monkeypatch):
+    def compressed_only(packed: pa.Array, content: pa.Array) -> pa.Array:
+        assert all(data[:2] == b"\x1f\x8b" for data in content.to_pylist())
+        return pa.array([gzip.decompress(data) for data in content.to_pylist()], pa.binary())
+
+    monkeypatch.setattr(landing, "gunzip", F.arrow_udf(compressed_only, "binary"))
+    rows = [("a.json", b"\xef\xbb\xbf{}"), ("b.json.gz", gzip.compress(b"[1]")), ("c.json", None), (None, b"2")]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    assert {r.path: r.text for r in landing.with_text(files).collect()} == {"a.json": "{}", "b.json.gz": "[1]", "c.json": None, None: "2"}
+
+
 def test_the_kind_of_a_value_is_told_whatever_it_holds(spark):
     texts = ['{"a": {"b": [1]}, "c": null}', "{}", '[{"a": 1}, "x", null]', "[]", '"text"', "1", "true", "null"]
     values = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.parse_json("t").alias("v"))
