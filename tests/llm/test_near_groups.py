@@ -24,3 +24,11 @@ def test_many_sets_at_common_shingles(spark):
     assert 1 < len(set(root)) < len(sets)
     found = near_duplicates.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.key: r.component for r in found} == dict(enumerate(root))
+
+
+def test_shingles_move_without_sketches(spark):
+    texts = [" ".join(f"w{n}x{i}" for i in range(20)) for n in range(3)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "key long, text string")
+    met = near_duplicates.shared_shingles(near_duplicates.prefixes(docs, "key", "text"))
+    assert met.columns == ["shingle", "set", "size", "place"]
+    assert met.select("set").distinct().count() == 2

@@ -142,10 +142,13 @@ def _only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_shingles(classes: DataFrame) -> DataFrame:
-    """(shingle, set, size, place, sketch) of the first shingles that more than one class has."""
-    rows = classes.select(F.posexplode("first").alias("place", "shingle"), "set", "size", "sketch")
-    rows = rows.select("shingle", "set", F.col("size").cast("int").alias("size"), "place", "sketch")
-    schema = "shingle long, set long, size int, place int, sketch array<long>"
+    """(shingle, set, size, place) of the first shingles that more than one class has.
+
+    Most first shingles are nobody else's. All of them move here, so they carry only a few numbers.
+    """
+    rows = classes.select(F.posexplode("first").alias("place", "shingle"), "set", "size")
+    rows = rows.select("shingle", "set", F.col("size").cast("int").alias("size"), "place")
+    schema = "shingle long, set long, size int, place int"
     return rows.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_only_shared, schema)
 
 
@@ -232,7 +235,8 @@ def link(docs: DataFrame, classes: DataFrame, key: str, text: str) -> DataFrame:
 
     ``classes`` has one row (set, key, size, first, profile, sketch) per distinct set.
     """
-    shared = stored(shared_shingles(classes), "shared-shingles")
+    sketches = classes.select("set", "sketch").dropDuplicates(["set"])
+    shared = stored(shared_shingles(classes).join(sized(sketches), "set"), "shared-shingles")
     keys = classes.select(F.col("key"), "set")
     # Profiles are only needed of sets that share a shingle with another one.
     met = shared.select("set").distinct()
