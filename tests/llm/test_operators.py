@@ -108,6 +108,18 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_texts_stay_where_they_are_when_few_copies_are_dropped(docs, spark, capsys):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        exact_duplicates.drop_copies(docs).explain()
+    finally:
+        spark.conf.set(name, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     sets = [_shingles(t) for t in TEXTS]
     root = list(range(len(sets)))

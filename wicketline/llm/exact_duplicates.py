@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wicketline.llm.storage import stored
+from wicketline.llm.storage import sized, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 FAN_IN = 8
@@ -83,12 +83,12 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     pairs = stored(pairs.select(F.col("key").alias("_key"), F.col("digest").alias("_of"), "kept"), "dropped-copies")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(key).alias("_id"), _digest(text).alias("_digest"))
     same = F.col("_id").eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_of"))
-    others = rows.join(pairs.drop("kept"), same, "left_anti").select("_row.*")
+    others = rows.join(sized(pairs.drop("kept")), same, "left_anti").select("_row.*")
     repeated = pairs.where("kept").drop("kept")
     if repeated.isEmpty():
         return others
     whole = F.col("_row").getField(text)
-    one = rows.join(repeated, same, "left_semi").groupBy("_id", "_digest").agg(
+    one = rows.join(sized(repeated), same, "left_semi").groupBy("_id", "_digest").agg(
         F.max_by("_row", F.struct(F.length(whole), whole)).alias("_row")
     )
     return others.union(one.select("_row.*"))
